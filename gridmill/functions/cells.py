@@ -1,0 +1,102 @@
+"""Decoding of used-range response bodies into grids of cell strings.
+
+A used-range body carries two grids: ``values`` (raw cells: strings, numbers, booleans) and
+``text`` (display strings). Prices must be stored exactly as written, so a number cell keeps
+its JSON token verbatim (``98.8480`` stays ``98.8480``, ``12345678.9`` stays as is). Spark's
+JSON functions (``from_json``, ``get_json_object``, ``parse_json``) re-render numbers through
+a double or decimal and lose those digits, so the ``values`` grid is decoded by a vectorised
+pandas UDF that asks Python's JSON decoder for the raw token text. The ``text`` grid holds
+only strings and is decoded on the JVM by ``from_json``.
+"""
+
+from __future__ import annotations
+
+import json
+
+import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
+
+# status: 'ok' (the grid is present), 'error' (the body is an error object),
+# 'invalid' (not a JSON object with that grid). width: the range's column count.
+GRID_STRUCT = "struct<status:string,code:string,width:int,grid:array<array<string>>>"
+
+TEXT_BODY_SCHEMA = "struct<columnCount:int,text:array<array<string>>,error:struct<code:string>>"
+
+
+def _values_grid_udf():
+    """Build the decoding UDF. Its helpers are nested so the function ships to Python workers
+    by value and needs no installed copy of this package there."""
+
+    def cell_text(value):
+        if value is None or isinstance(value, str):
+            return value
+        if value is True:
+            return "true"
+        if value is False:
+            return "false"
+        return json.dumps(value, ensure_ascii=False, separators=(",", ":"))
+
+    def decode(body):
+        if body is None:
+            return ("invalid", None, None, None)
+        try:
+            doc = json.loads(body, parse_float=str, parse_int=str, parse_constant=str)
+        except ValueError:
+            return ("invalid", None, None, None)
+        if not isinstance(doc, dict):
+            return ("invalid", None, None, None)
+        error = doc.get("error")
+        if isinstance(error, dict):
+            code = error.get("code")
+            return ("error", code if isinstance(code, str) else None, None, None)
+        rows = doc.get("values")
+        if not isinstance(rows, list):
+            return ("invalid", None, None, None)
+        grid = [[cell_text(c) for c in row] if isinstance(row, list) else [cell_text(row)] for row in rows]
+        width = doc.get("columnCount")
+        try:
+            width = int(width)
+        except (TypeError, ValueError):
+            width = max((len(r) for r in grid), default=0)
+        return ("ok", None, width, grid)
+
+    def decode_batch(bodies: pd.Series) -> pd.DataFrame:
+        decoded = [decode(b) for b in bodies]
+        frame = pd.DataFrame(decoded, columns=["status", "code", "width", "grid"])
+        return frame.astype({"width": "Int32"})
+
+    return pandas_udf(decode_batch, GRID_STRUCT)
+
+
+_VALUES_GRID = None
+
+
+def values_grid(body: Column) -> Column:
+    """Struct(status, code, width, grid) of a used-range body's raw ``values`` grid."""
+    global _VALUES_GRID
+    if _VALUES_GRID is None:
+        _VALUES_GRID = _values_grid_udf()
+    return _VALUES_GRID(body)
+
+
+def text_grid(body: Column) -> Column:
+    """The same struct for the ``text`` (display string) grid, decoded on the JVM."""
+    parsed = F.from_json(body, TEXT_BODY_SCHEMA)
+    status = (
+        F.when(parsed.isNull(), F.lit("invalid"))
+        .when(parsed["error"].isNotNull(), F.lit("error"))
+        .when(parsed["text"].isNotNull(), F.lit("ok"))
+        .otherwise(F.lit("invalid"))
+    )
+    width = F.coalesce(
+        parsed["columnCount"],
+        F.aggregate(parsed["text"], F.lit(0), lambda acc, r: F.greatest(acc, F.size(r))),
+    )
+    return F.struct(
+        status.alias("status"),
+        parsed["error"]["code"].alias("code"),
+        F.when(status == "ok", width).cast("int").alias("width"),
+        F.when(status == "ok", parsed["text"]).alias("grid"),
+    )
