@@ -27,9 +27,12 @@ STORED_TABLES = ("price_store", "trader_store", "exclusion_store")
 class LandedInputs:
     """The run requests, the four response tables and the stored tables under one folder."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, runs: DataFrame | None = None):
         self.spark = spark
         self.data_dir = data_dir.rstrip("/")
+        # A subset of run requests (for example one micro-batch of a stream) may replace the
+        # full table; the response and stored tables are always read whole.
+        self._runs = runs
 
     def path(self, name: str) -> str:
         return f"{self.data_dir}/{name}.parquet"
@@ -39,7 +42,7 @@ class LandedInputs:
 
     @cached_property
     def runs(self) -> DataFrame:
-        return self.table("run_requests")
+        return self._runs if self._runs is not None else self.table("run_requests")
 
     def responses(self, name: str) -> DataFrame:
         """One row per landed response: identical landed copies count once."""
