@@ -10,12 +10,16 @@ WITH j AS (
   SELECT request_id, TRY_CAST(input1 AS JSON) AS doc FROM run_requests
 ), ok AS (
   SELECT request_id, doc FROM j
-  WHERE doc IS NOT NULL AND json_type(doc) = 'ARRAY'
-    AND json_array_length(doc) > 0
-    AND NOT EXISTS (SELECT 1 FROM unnest(CAST(json_extract(doc, '$[*]') AS JSON[])) AS t(e) WHERE json_type(e) <> 'VARCHAR')
+  WHERE doc IS NOT NULL AND json_type(doc) = 'ARRAY' AND json_array_length(doc) > 0
+), e AS (
+  SELECT request_id, doc, unnest(generate_series(0, CAST(json_array_length(doc) AS BIGINT) - 1)) AS i FROM ok
+), t AS (
+  SELECT request_id, i, json_extract(doc, '$[' || i || ']') AS v FROM e
+), bad AS (
+  SELECT DISTINCT request_id FROM t WHERE json_type(v) <> 'VARCHAR'
 )
-SELECT request_id, CAST(i - 1 AS INTEGER) AS pos, json_extract_string(doc, '$[' || (i - 1) || ']') AS entry
-FROM ok, range(1, json_array_length(doc) + 1) AS r(i)
+SELECT request_id, CAST(i AS INTEGER) AS pos, json_extract_string(v, '$') AS entry
+FROM t WHERE request_id NOT IN (SELECT request_id FROM bad)
 """
 
 # The landed responses that carry an error object.
