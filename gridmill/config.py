@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 # The nine price columns, bound by position, in stored order.
 PRICE_COLUMNS = (
@@ -70,7 +70,6 @@ class IngestConfig:
     download_field: str = "@microsoft.graph.downloadUrl"
     # Storage format of the stored tables.
     table_format: str = "parquet"
-    lookup_tables: dict = field(default_factory=lambda: dict(LOOKUP_COLUMNS))
 
 
 DEFAULT_CONFIG = IngestConfig()

@@ -28,7 +28,7 @@ from gridmill.config import DEFAULT_CONFIG, PRICE_COLUMNS, IngestConfig
 from gridmill.functions.csv_text import csv_records
 from gridmill.operators.grid import clean_rows, data_rows, dispatch_targets
 from gridmill.operators.manifest import first_lookup, manifest_files, with_manifest
-from gridmill.session import materialize, new_work_dir
+from gridmill.session import new_work_dir, reuse_or_build, write_table
 from gridmill.sources.landed import LandedInputs
 from gridmill.sources.landing import land_json_lines, read_landed_ranges
 
@@ -214,6 +214,18 @@ class RunPlan:
     def documents(self) -> DataFrame:
         """One row per needed document with its parsed grid and file-level checks.
 
+        Written once as a Parquet table in the shared work folder and reused by later jobs of
+        the session while the landed inputs are unchanged (see ``reuse_or_build``).
+        """
+        if not self.checkpoint or self.landed._runs is not None:
+            return self._documents()
+        inputs = [self.landed.path(t) for t in ("run_requests", "item_metadata", "sheet_listings", "sheet_ranges", "csv_files")]
+        key = ("documents", self.landed.data_dir, self.cfg)
+        return reuse_or_build(self.spark, key, inputs, lambda: write_table(self._documents(), "documents"))
+
+    def _documents(self) -> DataFrame:
+        """One row per needed document with its parsed grid and file-level checks.
+
         Added columns: data (rows after the header), kept (distinct clean rows bound to the
         document's width, first occurrence first), n_data, n_blank, n_repeat, n_kept,
         width_bad (price files) and beyond (a CSV data cell filled beyond the ninth).
@@ -287,7 +299,7 @@ class RunPlan:
             .select(*docs.columns, "s.*")
             .withColumn("width_bad", F.coalesce(width_bad, F.lit(False)))
         )
-        return materialize(out) if self.checkpoint else out
+        return out
 
     def _csv_documents(self) -> DataFrame:
         """CSV-route files: metadata, download address, strict UTF-8 text and the record grid."""

@@ -114,7 +114,7 @@ class Ingest:
 
     def apply(self, block_unit: str | None = None, max_blocks: int | None = None) -> int:
         """Apply pending runs in order; returns the number of blocks applied."""
-        pending = materialize(self.pending_runs())
+        pending = self.pending_runs().persist()
         block = F.date_trunc(block_unit, "requested_at") if block_unit else F.lit(None).cast("timestamp")
         ranked = pending.withColumn("block", block)
         # One value per block of time: a short list, bounded by the time span of the runs.
@@ -126,13 +126,14 @@ class Ingest:
             this = ranked.where(F.col("block").isNull() if b is None else (F.col("block") == F.lit(b)))
             self.apply_block(this.select("request_id", "requested_at"))
             done += 1
+        pending.unpersist()
         return done
 
     def apply_block(self, block: DataFrame) -> None:
         """Apply one block of runs: write only units whose last writer in the block is newer than
         the unit's recorded writer, then record the block as applied."""
         plan = self.plan
-        block = materialize(block)
+        block = block.persist()
         valid = plan.valid_runs.join(block.select("request_id"), "request_id", "left_semi")
         writers = self.spark.table(self.store.name(WRITERS))
 
@@ -140,20 +141,20 @@ class Ingest:
         touched = plan.touched_types.join(valid.select("request_id", "requested_at", "as_of"), "request_id")
         cand = touched.withColumn("unit", F.concat(F.lit(PRICE_UNIT_PREFIX), F.col("type")))
         best = winners(cand.select("unit", "request_id", "requested_at", "type", "from_csv"), "unit")
-        newer = _newer_than_recorded(best, writers)
-        newer = materialize(newer)
+        # The writers table is rewritten below, so what is read from it is pinned first.
+        newer = materialize(_newer_than_recorded(best, writers))
         route = F.when(F.col("from_csv"), F.lit("csv")).otherwise(F.lit("workbook"))
         rows = plan.clean_price_rows.join(
             newer.select("request_id", F.col("type").alias("Type"), route.alias("route")), ["request_id", "Type", "route"], "left_semi"
         )
-        if not newer.isEmpty():
-            self.store.replace_partitions(rows.select(*STORED_PRICE_COLUMNS), PRICES)
+        # A dynamic overwrite with no rows changes nothing, so no emptiness check is needed.
+        self.store.replace_partitions(rows.select(*STORED_PRICE_COLUMNS), PRICES)
 
         # Lookup tables.
         lk = plan.lookup_runs.join(block.select("request_id"), "request_id", "left_semi").withColumn("unit", F.lit(LOOKUP_UNIT))
-        lbest = _newer_than_recorded(winners(lk.select("unit", "request_id", "requested_at"), "unit"), writers)
-        lbest = materialize(lbest)
-        if not lbest.isEmpty():
+        lbest = materialize(_newer_than_recorded(winners(lk.select("unit", "request_id", "requested_at"), "unit"), writers))
+        # At most one row: the lookup tables have a single writer per block.
+        if lbest.take(1):
             batches = plan.lookup_batches.join(lbest.select("request_id"), "request_id", "left_semi")
             for target, cols in LOOKUP_COLUMNS.items():
                 rows_t = batches.where(F.col("target") == target).select(F.explode("rows").alias("cells"))
@@ -169,6 +170,7 @@ class Ingest:
         marks.select("request_id", "requested_at", F.coalesce("valid", F.lit(False)).alias("valid")).write.insertInto(
             self.store.name(APPLIED), overwrite=False
         )
+        block.unpersist()
 
 
 def _newer_than_recorded(best: DataFrame, writers: DataFrame) -> DataFrame:

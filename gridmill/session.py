@@ -34,8 +34,42 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage with a reliable checkpoint in the shared folder.
 
-    Executors lost after this point do not force a recomputation of upstream stages (such as
-    Python decoding of response bodies).
+    Executors lost after this point do not force a recomputation of upstream stages.
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def write_table(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as Parquet to a fresh folder in the shared work area and read it back.
+
+    Like a checkpoint this cuts the lineage, and readers get column pruning: a job that needs
+    only a few small columns of a wide table does not read the rest.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, label)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+# Tables derived from landed inputs, reused within a session while those inputs are unchanged.
+_PREPARED: dict[tuple, tuple[tuple, DataFrame]] = {}
+
+
+def input_listing(spark: SparkSession, paths: list[str]) -> tuple:
+    """The files behind the given Parquet inputs; landed files are immutable, so a changed
+    input shows up as a changed listing."""
+    return tuple(sorted(f for p in paths for f in spark.read.parquet(p).inputFiles()))
+
+
+def reuse_or_build(spark: SparkSession, key: tuple, paths: list[str], build) -> DataFrame:
+    """Return the table ``build()`` wrote earlier in this session for ``key`` if the input
+    files are the same; otherwise build (and remember) it."""
+    listing = input_listing(spark, paths)
+    full_key = (id(spark.sparkContext), spark.sparkContext.applicationId) + key
+    hit = _PREPARED.get(full_key)
+    if hit is not None and hit[0] == listing:
+        return hit[1]
+    table = build()
+    _PREPARED[full_key] = (listing, table)
+    return table
