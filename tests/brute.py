@@ -111,3 +111,134 @@ def replay(price_store, runs_in_order, rows_by_run_type):
             table_rows = [r for r in table_rows if r["Type"] != t]
             table_rows.extend(rows_by_run_type[(rid, t)])
     return table_rows
+
+
+def _type_of(name, rte):
+    if rte == "workbook":
+        marker, ext = "- ", ".xlsx"
+    else:
+        marker, ext = "Price", ".csv"
+    if marker not in name:
+        return None
+    raw = name.split(marker, 1)[1].split(marker, 1)[0].split(ext, 1)[0]
+    if raw == "":
+        return None
+    return raw[0].upper() + raw[1:].lower()
+
+
+def _json(body):
+    try:
+        return json.loads(body, parse_float=str, parse_int=str)
+    except ValueError:
+        return None
+
+
+def _grid_ok(doc, key):
+    return isinstance(doc, dict) and "error" not in doc and isinstance(doc.get(key), list)
+
+
+def validation(data_dir):
+    """request_id -> sorted reasons, following the validation rules file by file."""
+    ranges = {(r["request_id"], r["item_id"], r["sheet_name"]): r["body"] for r in table(data_dir, "sheet_ranges")}
+    listings = {(r["request_id"], r["item_id"]): r["body"] for r in table(data_dir, "sheet_listings")}
+    meta = {(r["request_id"], r["item_id"]): r["body"] for r in table(data_dir, "item_metadata")}
+    docs = {(r["request_id"], r["item_id"]): r for r in table(data_dir, "csv_files")}
+    out = {}
+    for run in table(data_dir, "run_requests"):
+        rid = run["request_id"]
+        reasons = set()
+        try:
+            doc = json.loads(run["input1"])
+        except ValueError:
+            doc = None
+        if not isinstance(doc, list) or not doc or not all(isinstance(e, str) for e in doc):
+            out[rid] = ["bad_json"]
+            continue
+        if any(len(e.split("->")) != 2 for e in doc):
+            out[rid] = ["bad_entry"]
+            continue
+        files = manifest_files(run["input1"])
+        as_of = run["as_of"]
+        lookups = sorted((f["pos"], n) for n, f in files.items() if f["route"] == "lookup")
+        if lookups:
+            as_of = None
+            item = files[lookups[0][1]]["item_id"]
+            body = listings.get((rid, item))
+            ldoc = _json(body) if body is not None else None
+            if body is None:
+                reasons.add("missing_response")
+            elif not _grid_ok(ldoc, "value"):
+                reasons.add("error_response")
+            else:
+                names = [v["name"] for v in ldoc["value"]]
+                if "PricingDays" not in names or "SycodeToExclude" not in names:
+                    reasons.add("missing_sheet")
+                picks = {}
+                for i, n in enumerate(names):
+                    if n == "PricingDays":
+                        picks["pricing_days"] = n
+                    elif n == "SycodeToExclude":
+                        picks["exclusions"] = n
+                    else:
+                        picks["traders"] = n
+                for target, sheet in picks.items():
+                    rb = ranges.get((rid, item, sheet))
+                    rdoc = _json(rb) if rb is not None else None
+                    key = "text" if target == "pricing_days" else "values"
+                    if rb is None:
+                        reasons.add("missing_response")
+                    elif not _grid_ok(rdoc, key):
+                        reasons.add("error_response")
+                    elif target == "pricing_days":
+                        rows = clean(rdoc["text"][1:], 3)
+                        if rows:
+                            as_of = rows[0][0]
+        has_price = False
+        for name, f in files.items():
+            if f["route"] == "lookup":
+                continue
+            has_price = True
+            if _type_of(name, f["route"]) is None:
+                reasons.add("bad_type")
+            if f["route"] == "workbook":
+                rb = ranges.get((rid, f["item_id"], "Pricing"))
+                rdoc = _json(rb) if rb is not None else None
+                if rb is None:
+                    reasons.add("missing_response")
+                elif not _grid_ok(rdoc, "values"):
+                    reasons.add("error_response")
+                else:
+                    width = int(rdoc.get("columnCount"))
+                    if width != NINE:
+                        reasons.add("bad_width")
+                    if not clean([[cell(c) for c in r] for r in rdoc["values"][1:]], NINE):
+                        reasons.add("no_data")
+            else:
+                mb = meta.get((rid, f["item_id"]))
+                mdoc = _json(mb) if mb is not None else None
+                if mb is None:
+                    reasons.add("missing_response")
+                    continue
+                if not isinstance(mdoc, dict) or "error" in mdoc:
+                    reasons.add("error_response")
+                    continue
+                url = mdoc.get("@microsoft.graph.downloadUrl")
+                d = docs.get((rid, f["item_id"]))
+                if url is None or d is None or d["download_url"] != url:
+                    reasons.add("missing_response")
+                    continue
+                try:
+                    text = d["content"].decode("utf-8")
+                except UnicodeDecodeError:
+                    reasons.add("bad_utf8")
+                    continue
+                recs = [r if r else [""] for r in csv.reader(io.StringIO(text, newline=""), strict=False)]
+                header = recs[3] if len(recs) > 3 else None
+                if header is None or len(header) != NINE or any(any(c != "" for c in r[NINE:]) for r in recs[4:]):
+                    reasons.add("bad_width")
+                if not clean(recs[4:], NINE):
+                    reasons.add("no_data")
+        if has_price and as_of is None:
+            reasons.add("no_as_of")
+        out[rid] = sorted(reasons)
+    return out
