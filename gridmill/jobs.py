@@ -509,11 +509,19 @@ def trader_mapping_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_changes_between_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each valid lookup run's trader mapping differs from the previous valid lookup run's."""
     plan = _plan(spark, data_dir)
-    order = plan.lookup_runs.select("request_id", "requested_at")
-    # One small row per lookup run; a single ordered pass pairs each run with its predecessor.
-    w = Window.orderBy("requested_at", "request_id")
-    pairs = order.select("request_id", F.lag("request_id").over(w).alias("prev_request_id")).where(
-        F.col("prev_request_id").isNotNull()
+    order = plan.lookup_runs.select("request_id", "requested_at").withColumn("month", F.date_trunc("month", "requested_at"))
+    # Pair each run with its predecessor without one global ordered pass: within a month a
+    # window does it; the first run of a month takes the last run of the latest earlier month,
+    # found from a table with one row per month.
+    in_month = Window.partitionBy("month").orderBy("requested_at", "request_id")
+    ranked = order.select("request_id", "month", F.lag("request_id").over(in_month).alias("prev_in_month"))
+    month_last = order.groupBy("month").agg(F.max_by("request_id", order_key()).alias("last_id"))
+    months = Window.orderBy("month")
+    carry = month_last.select("month", F.lag("last_id").over(months).alias("carry"))
+    pairs = (
+        ranked.join(carry, "month")
+        .select("request_id", F.coalesce("prev_in_month", "carry").alias("prev_request_id"))
+        .where(F.col("prev_request_id").isNotNull())
     )
     rows = _distinct_lookup_rows(plan).where(F.col("target") == "traders").select("request_id", "cells")
     cur = pairs.join(rows, "request_id").select("request_id", "prev_request_id", "cells", F.lit(1).alias("in_cur"))

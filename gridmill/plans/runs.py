@@ -34,6 +34,7 @@ from gridmill.sources.landing import land_json_lines, read_landed_ranges
 
 LISTING_SCHEMA = "struct<value:array<struct<name:string,position:int>>,error:struct<code:string>>"
 RUN_COLUMNS = ("request_id", "desk", "business_date", "requested_at", "attempt", "input1", "as_of")
+ALL_RESPONSES = ("run_requests", "item_metadata", "sheet_listings", "sheet_ranges", "csv_files")
 EMPTY_GRID = "array<array<string>>"
 
 # Columns of the documents table, in order.
@@ -114,17 +115,38 @@ class RunPlan:
         # ``documents`` feeds validation, clean rows and reports; with ``checkpoint`` it is
         # computed once and read back from the checkpoint folder afterwards.
         self.checkpoint = checkpoint
+        self._persisted: list[DataFrame] = []
+
+    def release(self) -> None:
+        """Drop what this plan cached in executor memory (plans over a stream's micro-batch)."""
+        for df in self._persisted:
+            df.unpersist()
+        self._persisted.clear()
 
     @property
     def spark(self):
         return self.landed.spark
 
+    def _shared(self, name: str, build, inputs: tuple[str, ...]) -> DataFrame:
+        """Write ``build()`` once as a table in the shared work folder and reuse it in later jobs
+        of the session while the named landed inputs are unchanged. Plans over a subset of
+        runs (a stream's micro-batch) or without checkpointing compute it in place."""
+        if not self.checkpoint or self.landed._runs is not None:
+            df = build().persist()
+            self._persisted.append(df)
+            return df
+        paths = [self.landed.path(t) for t in inputs]
+        key = (name, self.landed.data_dir, self.cfg)
+        return reuse_or_build(self.spark, key, paths, lambda: write_table(build(), name))
+
     # ------------------------------------------------------------------ manifest
     @cached_property
     def manifested(self) -> DataFrame:
         """Run rows with their decoded manifest; small (one row per run) and used by every
-        branch, so it is kept in executor memory once computed."""
-        return with_manifest(self.landed.runs.select(*RUN_COLUMNS), self.cfg).persist()
+        branch, so it is written once."""
+        return self._shared(
+            "manifests", lambda: with_manifest(self.landed.runs.select(*RUN_COLUMNS), self.cfg), ("run_requests",)
+        )
 
     @cached_property
     def files(self) -> DataFrame:
@@ -158,7 +180,7 @@ class RunPlan:
             F.when(status == "ok", names).alias("sheet_names"),
             F.when(status == "ok", dispatch_targets(names, self.cfg)).alias("targets"),
         )
-        return out.persist()
+        return self._shared("listings", lambda: out, ("run_requests", "sheet_listings"))
 
     @cached_property
     def lookup_sheet_requests(self) -> DataFrame:
@@ -217,11 +239,7 @@ class RunPlan:
         Written once as a Parquet table in the shared work folder and reused by later jobs of
         the session while the landed inputs are unchanged (see ``reuse_or_build``).
         """
-        if not self.checkpoint or self.landed._runs is not None:
-            return self._documents()
-        inputs = [self.landed.path(t) for t in ("run_requests", "item_metadata", "sheet_listings", "sheet_ranges", "csv_files")]
-        key = ("documents", self.landed.data_dir, self.cfg)
-        return reuse_or_build(self.spark, key, inputs, lambda: write_table(self._documents(), "documents"))
+        return self._shared("documents", self._documents, ALL_RESPONSES)
 
     def _documents(self) -> DataFrame:
         """One row per needed document with its parsed grid and file-level checks.
@@ -359,11 +377,12 @@ class RunPlan:
             .join(has_lookup, "request_id", "left")
             .join(self.first_pricing_day, "request_id", "left")
         )
-        return j.select(
+        out = j.select(
             "request_id",
             F.when(F.col("has_lookup"), F.col("med")).otherwise(F.col("param")).alias("as_of"),
             F.when(F.col("has_lookup"), F.lit("lookup")).otherwise(F.lit("parameter")).alias("source"),
         )
+        return self._shared("as_of", lambda: out, ALL_RESPONSES)
 
     # ------------------------------------------------------------------ validation
     @cached_property
@@ -401,10 +420,14 @@ class RunPlan:
             "request_id", F.array(F.when(F.col("as_of").isNull(), F.lit("no_as_of"))).alias("reasons")
         )
         allr = run_reasons.unionByName(doc_reasons).unionByName(as_of_reasons)
-        agg = allr.groupBy("request_id").agg(
-            F.sort_array(F.array_compact(F.array_distinct(F.flatten(F.collect_list("reasons"))))).alias("reasons")
-        )
-        return agg.select("request_id", (F.size("reasons") == 0).alias("valid"), "reasons")
+        # One row per (run, reason): a run's reasons form a set of at most ten values, so the
+        # aggregation stays small however many files a run lists.
+        found = allr.select("request_id", F.explode(F.array_compact("reasons")).alias("reason"))
+        per_run = found.groupBy("request_id").agg(F.sort_array(F.collect_set("reason")).alias("reasons"))
+        runs = self.landed.runs.select("request_id").join(per_run, "request_id", "left")
+        reasons = F.coalesce(F.col("reasons"), F.array().cast("array<string>"))
+        out = runs.select("request_id", (F.size(reasons) == 0).alias("valid"), reasons.alias("reasons"))
+        return self._shared("validation", lambda: out, ALL_RESPONSES)
 
     @cached_property
     def valid_runs(self) -> DataFrame:

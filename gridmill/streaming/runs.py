@@ -86,6 +86,8 @@ class RunStream:
         runs = runs.checkpoint(eager=True)
         plan = RunPlan(LandedInputs(self.spark, self.data_dir, runs=runs))
         missing = plan.validation.where(F.array_contains("reasons", "missing_response")).select("request_id")
+        missing = missing.checkpoint(eager=True)
+        plan.release()
         newest = runs.agg(F.max("requested_at").alias("newest")).withColumn("k", F.lit(1))
         waiting = (
             runs.join(missing, "request_id", "left_semi")
@@ -115,8 +117,9 @@ def stream_run_ingest(spark: SparkSession, data_dir: str, work_dir: str | None =
 
     def apply(batch: DataFrame, batch_id: int, final: bool = False) -> None:
         ready = driver.ready_runs(batch, batch_id, final)
-        job = Ingest(RunPlan(LandedInputs(spark, data_dir, runs=ready)), store)
-        job.apply_block(ready.select("request_id", "requested_at"))
+        plan = RunPlan(LandedInputs(spark, data_dir, runs=ready))
+        Ingest(plan, store).apply_block(ready.select("request_id", "requested_at"))
+        plan.release()
 
     query = (
         run_request_stream(spark, data_dir)
@@ -139,10 +142,11 @@ def stream_price_counts(spark: SparkSession, data_dir: str, work_dir: str | None
 
     def count(batch: DataFrame, batch_id: int, final: bool = False) -> None:
         ready = driver.ready_runs(batch, batch_id, final)
-        rows = RunPlan(LandedInputs(spark, data_dir, runs=ready)).clean_price_rows
-        per_run = rows.groupBy("Type", "request_id").agg(F.count(F.lit(1)).alias("n"))
+        plan = RunPlan(LandedInputs(spark, data_dir, runs=ready))
+        per_run = plan.clean_price_rows.groupBy("Type", "request_id").agg(F.count(F.lit(1)).alias("n"))
         # One folder per micro-batch: a replayed batch overwrites its own counts.
         per_run.write.mode("overwrite").parquet(f"{ledger}/batch={batch_id}")
+        plan.release()
 
     query = (
         run_request_stream(spark, data_dir)
