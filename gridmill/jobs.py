@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from gridmill.config import DEFAULT_CONFIG, LOOKUP_COLUMNS, PRICE_COLUMNS, STORED_PRICE_COLUMNS
 from gridmill.functions.names import capitalize_first, csv_raw_type, request_location, workbook_raw_type
 from gridmill.operators import manifest as mf
-from gridmill.operators.grid import blanks_filled, explode_grid, header_record, is_blank, strip_spaces
+from gridmill.operators.grid import blanks_filled, explode_grid, header_record, is_blank, pad_to, strip_spaces
 from gridmill.plans import responses as rs
 from gridmill.plans.runs import RunPlan, order_key
 from gridmill.plans.state import FinalState, Ingest
@@ -214,7 +214,8 @@ def run_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def manifest_repeated_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    return mf.repeated_names(_plan(spark, data_dir).manifested)
+    plan = _plan(spark, data_dir)
+    return mf.repeated_names(plan.manifested, plan.files)
 
 
 def type_from_workbook_name(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -468,8 +469,7 @@ def as_of_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def _distinct_lookup_rows(plan: RunPlan) -> DataFrame:
     sheets = plan.lookup_sheets.where(~F.col("missing") & ~F.col("error"))
     rows = explode_grid(sheets.select("request_id", "target", "grid")).where(F.col("row_idx") > 0)
-    width = F.when(F.col("target") == "pricing_days", 3).otherwise(2)
-    bound = F.transform(F.sequence(F.lit(0), width - 1), lambda i: F.get(F.col("cells"), i))
+    bound = F.when(F.col("target") == "pricing_days", pad_to(F.col("cells"), 3)).otherwise(pad_to(F.col("cells"), 2))
     rows = rows.select("request_id", "target", "row_idx", bound.alias("cells")).where(~is_blank(F.col("cells")))
     rows = rows.select("request_id", "target", "row_idx", blanks_filled(F.col("cells")).alias("cells"))
     return rows.groupBy("request_id", "target", "cells").agg(F.min("row_idx").alias("row_idx")).select(

@@ -20,13 +20,24 @@ def bind_cells(row: Column, width: int) -> Column:
 
 
 def is_blank(cells: Column) -> Column:
-    """True when every cell is missing: NULL or exactly ``''`` (spaces are data)."""
-    return F.forall(cells, lambda c: F.coalesce(c, F.lit("")) == "")
+    """True when every cell is missing: NULL or exactly ``''`` (spaces are data).
+
+    ``array_join`` skips NULL elements, so the joined text is empty exactly when no cell
+    holds any text; this needs no per-cell lambda.
+    """
+    return F.array_join(cells, "") == ""
 
 
 def blanks_filled(cells: Column) -> Column:
-    """Missing cells stored as ``''``."""
-    return F.transform(cells, lambda c: F.coalesce(c, F.lit("")))
+    """Missing cells stored as ``''``; rows without NULL cells pass through unchanged."""
+    has_null = F.size(F.array_compact(cells)) < F.size(cells)
+    return F.when(has_null, F.transform(cells, lambda c: F.coalesce(c, F.lit("")))).otherwise(cells)
+
+
+def pad_to(row: Column, width: int) -> Column:
+    """The first ``width`` cells of a row, short rows padded with ``''``."""
+    missing = F.greatest(F.lit(width) - F.size(row), F.lit(0))
+    return F.slice(F.concat(row, F.array_repeat(F.lit(""), missing)), 1, width)
 
 
 def data_rows(grid: Column, header_idx: Column | int) -> Column:
@@ -36,9 +47,13 @@ def data_rows(grid: Column, header_idx: Column | int) -> Column:
 
 
 def clean_rows(rows: Column, width: int) -> Column:
-    """Bind each row to ``width`` cells, drop rows whose cells are all missing, fill ``''``."""
-    bound = F.transform(rows, lambda r: bind_cells(r, width))
-    return F.transform(F.filter(bound, lambda r: ~is_blank(r)), blanks_filled)
+    """Bind each row to ``width`` cells, drop rows whose cells are all missing, fill ``''``.
+
+    Work per row uses built-in array functions; only rows holding NULL cells run a per-cell
+    lambda.
+    """
+    bound = F.transform(rows, lambda r: blanks_filled(pad_to(r, width)))
+    return F.filter(bound, lambda r: ~is_blank(r))
 
 
 def explode_grid(df: DataFrame, grid: str = "grid", keep: list[str] | None = None) -> DataFrame:

@@ -17,45 +17,63 @@ ENTRY_DELIMITER = "->"
 
 
 def with_manifest(runs: DataFrame, cfg: IngestConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Add the decoded manifest and its files to each run row.
+    """Add the decoded manifest to each run row.
 
     Added columns:
       entries   array<string>: the decoded JSON array; NULL unless ``input1`` is a JSON
                 array whose elements are all strings.
       json_ok   the array decoded and is not empty.
-      parts     each entry split on the literal ``->``.
       entry_ok  every entry has exactly one ``->``.
-      files     one struct per distinct file name (only when json_ok and entry_ok):
-                file_name, item_id (id of the last entry with that name), pos (position of its
-                first entry), route and type (NULL when the name yields no usable Type).
     """
     doc = F.expr("try_parse_json(input1)")
     strings = F.expr("try_variant_get(try_parse_json(input1), '$', 'array<string>')")
     entries = F.when(
-        (F.expr("schema_of_variant(try_parse_json(input1))") == "ARRAY<STRING>")
+        doc.isNotNull()
+        & (F.expr("schema_of_variant(try_parse_json(input1))") == "ARRAY<STRING>")
         & ~F.exists(strings, lambda e: e.isNull()),
         strings,
     )
-    out = runs.withColumn("entries", F.when(doc.isNotNull(), entries))
+    out = runs.withColumn("entries", entries)
     out = out.withColumn("json_ok", F.coalesce(F.size("entries") > 0, F.lit(False)))
-    out = out.withColumn("parts", F.transform("entries", lambda e: F.split(e, ENTRY_DELIMITER, -1)))
-    out = out.withColumn("entry_ok", F.coalesce(F.forall("parts", lambda p: F.size(p) == 2), F.lit(False)))
-    names = F.transform("parts", lambda p: F.get(p, 0))
-
-    def one_file(name):
-        last = F.size(names) - F.array_position(F.reverse(names), name)
-        first = F.array_position(names, name) - 1
-        route = routing_rule(name, cfg)
-        return F.struct(
-            name.alias("file_name"),
-            F.get(F.get(F.col("parts"), last.cast("int")), 1).alias("item_id"),
-            first.cast("int").alias("pos"),
-            route.alias("route"),
-            type_for_route(name, route, cfg).alias("type"),
-        )
-
-    files = F.transform(F.array_distinct(names), one_file)
-    return out.withColumn("files", F.when(F.col("json_ok") & F.col("entry_ok"), files))
+    # An entry splits cleanly when it holds the delimiter exactly once.
+    once = F.forall("entries", lambda e: (F.size(F.split(e, ENTRY_DELIMITER, -1)) == 2))
+    return out.withColumn("entry_ok", F.coalesce(once, F.lit(False)))
+
+
+def split_entries(manifested: DataFrame) -> DataFrame:
+    """One row per entry: file_name and item_id when it splits into exactly two parts."""
+    rows = manifested.select("request_id", F.posexplode("entries").alias("pos", "entry"))
+    parts = F.split(F.col("entry"), ENTRY_DELIMITER, -1)
+    ok = F.size(parts) == 2
+    return rows.select(
+        "request_id",
+        F.col("pos").cast("int").alias("pos"),
+        F.when(ok, F.get(parts, 0)).otherwise(F.col("entry")).alias("file_name"),
+        F.when(ok, F.get(parts, 1)).alias("item_id"),
+        ok.alias("ok"),
+    )
+
+
+def manifest_files(manifested: DataFrame, cfg: IngestConfig = DEFAULT_CONFIG) -> DataFrame:
+    """One row per run and distinct file name: request_id, file_name, item_id, pos, route, type.
+
+    Only runs whose every entry splits cleanly take part. A repeated name keeps the id of its
+    last entry and the position of its first.
+    """
+    ok = manifested.where(F.col("json_ok") & F.col("entry_ok"))
+    entries = split_entries(ok)
+    files = entries.groupBy("request_id", "file_name").agg(
+        F.max_by("item_id", "pos").alias("item_id"), F.min("pos").alias("pos")
+    )
+    route = routing_rule(F.col("file_name"), cfg)
+    return files.select(
+        "request_id",
+        "file_name",
+        "item_id",
+        "pos",
+        route.alias("route"),
+        type_for_route(F.col("file_name"), route, cfg).alias("type"),
+    )
 
 
 def routing_rule(name, cfg: IngestConfig = DEFAULT_CONFIG):
@@ -79,45 +97,21 @@ def manifest_entries(manifested: DataFrame) -> DataFrame:
     ).select("request_id", F.col("pos").cast("int").alias("pos"), "entry")
 
 
-def split_entries(manifested: DataFrame) -> DataFrame:
-    """One row per entry: file_name and item_id when it splits into exactly two parts."""
-    rows = manifested.select("request_id", F.posexplode("parts").alias("pos", "parts"), "entries")
-    ok = F.size("parts") == 2
-    return rows.select(
-        "request_id",
-        F.col("pos").cast("int").alias("pos"),
-        F.when(ok, F.get(F.col("parts"), 0)).otherwise(F.get(F.col("entries"), F.col("pos").cast("int"))).alias("file_name"),
-        F.when(ok, F.get(F.col("parts"), 1)).alias("item_id"),
-        ok.alias("ok"),
-    )
-
-
-def manifest_files(manifested: DataFrame) -> DataFrame:
-    """One row per run and distinct file name: request_id, file_name, item_id, pos, route, type."""
-    return manifested.select("request_id", F.explode("files").alias("f")).select("request_id", "f.*")
+def repeated_names(manifested: DataFrame, files: DataFrame) -> DataFrame:
+    """File names a run lists more than once, with every id in position order and the id kept.
 
-
-def repeated_names(manifested: DataFrame) -> DataFrame:
-    """File names a run lists more than once, with every id in order and the id kept."""
-    names = F.transform("parts", lambda p: F.get(p, 0))
-    repeated = F.filter(
-        F.array_distinct(names),
-        lambda n: F.size(F.filter(names, lambda m: m == n)) > 1,
-    )
-    rows = manifested.where(F.col("files").isNotNull()).select(
-        "request_id", "parts", "files", F.explode(repeated).alias("file_name")
-    )
-    return rows.select(
-        "request_id",
-        "file_name",
-        F.transform(F.filter("parts", lambda p: F.get(p, 0) == F.col("file_name")), lambda p: F.get(p, 1)).alias("ids"),
-        F.get(F.filter("files", lambda f: f["file_name"] == F.col("file_name")), 0)["item_id"].alias("kept_id"),
+    ``files`` are the run's reduced files (one per name); only runs present there count.
+    """
+    entries = split_entries(manifested.where(F.col("json_ok") & F.col("entry_ok")))
+    grouped = entries.groupBy("request_id", "file_name").agg(
+        F.count(F.lit(1)).alias("n"), F.sort_array(F.collect_list(F.struct("pos", "item_id"))).alias("ids")
     )
+    rep = grouped.where(F.col("n") > 1).join(files.select("request_id", "file_name", F.col("item_id").alias("kept_id")), ["request_id", "file_name"])
+    return rep.select("request_id", "file_name", F.transform("ids", lambda x: x["item_id"]).alias("ids"), "kept_id")
 
 
-def first_lookup(manifested: DataFrame) -> DataFrame:
+def first_lookup(files: DataFrame) -> DataFrame:
     """Per run, the lookup-route file with the smallest position: request_id, file_name, item_id."""
-    first = F.get(F.filter("files", lambda f: f["route"] == "lookup"), 0)
-    return manifested.select("request_id", first.alias("f")).where(F.col("f").isNotNull()).select(
-        "request_id", F.col("f.file_name").alias("file_name"), F.col("f.item_id").alias("item_id")
-    )
+    lk = files.where(F.col("route") == "lookup")
+    first = lk.groupBy("request_id").agg(F.min_by(F.struct("file_name", "item_id"), "pos").alias("f"))
+    return first.select("request_id", "f.file_name", "f.item_id")

@@ -28,7 +28,7 @@ from gridmill.config import DEFAULT_CONFIG, PRICE_COLUMNS, IngestConfig
 from gridmill.functions.csv_text import csv_records
 from gridmill.operators.grid import clean_rows, data_rows, dispatch_targets
 from gridmill.operators.manifest import first_lookup, manifest_files, with_manifest
-from gridmill.session import new_work_dir, reuse_or_build, write_table
+from gridmill.session import input_listing, new_work_dir, reuse_or_build, write_table
 from gridmill.sources.landed import LandedInputs
 from gridmill.sources.landing import land_json_lines, read_landed_ranges
 
@@ -137,7 +137,13 @@ class RunPlan:
             return df
         paths = [self.landed.path(t) for t in inputs]
         key = (name, self.landed.data_dir, self.cfg)
-        return reuse_or_build(self.spark, key, paths, lambda: write_table(build(), name))
+        listing = tuple(f for t in inputs for f in self._input_files[t])
+        return reuse_or_build(self.spark, key, paths, lambda: write_table(build(), name), listing)
+
+    @cached_property
+    def _input_files(self) -> dict[str, tuple]:
+        """Files of each landed input, listed once per plan."""
+        return {t: input_listing(self.spark, [self.landed.path(t)]) for t in ALL_RESPONSES}
 
     # ------------------------------------------------------------------ manifest
     @cached_property
@@ -151,11 +157,11 @@ class RunPlan:
     @cached_property
     def files(self) -> DataFrame:
         """route_files: request_id, file_name, item_id, pos, route, type."""
-        return manifest_files(self.manifested)
+        return self._shared("files", lambda: manifest_files(self.manifested, self.cfg), ("run_requests",))
 
     @cached_property
     def lookup_files(self) -> DataFrame:
-        return first_lookup(self.manifested)
+        return first_lookup(self.files)
 
     # ------------------------------------------------------------------ lookup workbook
     @cached_property

@@ -58,14 +58,14 @@ _PREPARED: dict[tuple, tuple[tuple, DataFrame]] = {}
 
 def input_listing(spark: SparkSession, paths: list[str]) -> tuple:
     """The files behind the given Parquet inputs; landed files are immutable, so a changed
-    input shows up as a changed listing."""
-    return tuple(sorted(f for p in paths for f in spark.read.parquet(p).inputFiles()))
+    input shows up as a changed listing. A fixed schema avoids reading file footers."""
+    return tuple(sorted(f for p in paths for f in spark.read.schema("_unused string").parquet(p).inputFiles()))
 
 
-def reuse_or_build(spark: SparkSession, key: tuple, paths: list[str], build) -> DataFrame:
+def reuse_or_build(spark: SparkSession, key: tuple, paths: list[str], build, listing: tuple | None = None) -> DataFrame:
     """Return the table ``build()`` wrote earlier in this session for ``key`` if the input
     files are the same; otherwise build (and remember) it."""
-    listing = input_listing(spark, paths)
+    listing = listing if listing is not None else input_listing(spark, paths)
     full_key = (id(spark.sparkContext), spark.sparkContext.applicationId) + key
     hit = _PREPARED.get(full_key)
     if hit is not None and hit[0] == listing:

@@ -39,22 +39,31 @@ def run_request_stream(spark: SparkSession, data_dir: str, table: str = "run_req
 
 
 def stream_manifest_routing(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Route manifest files as run requests arrive; returns the routed files written so far."""
+    """Route manifest files as run requests arrive; returns the routed files written so far.
+
+    All entries of a run arrive in one row, so each micro-batch is routed on its own and
+    written to its own folder: a batch replayed after a restart overwrites its own output,
+    and each run's rows appear once.
+    """
     work_dir = work_dir or new_work_dir(spark, "routing")
-    routed = manifest_files(with_manifest(run_request_stream(spark, data_dir).select(*RUN_COLUMNS))).select(
-        "request_id", "file_name", "item_id", "pos", "route"
-    )
+    out = f"{work_dir}/routed"
+
+    def route(batch: DataFrame, batch_id: int) -> None:
+        files = manifest_files(with_manifest(batch.select(*RUN_COLUMNS)))
+        files.select("request_id", "file_name", "item_id", "pos", "route").write.mode("overwrite").parquet(
+            f"{out}/batch={batch_id}"
+        )
+
     query = (
-        routed.writeStream.format("parquet")
-        .option("path", f"{work_dir}/routed")
+        run_request_stream(spark, data_dir)
+        .writeStream.foreachBatch(route)
         .option("checkpointLocation", f"{work_dir}/_checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return spark.read.schema("request_id bigint, file_name string, item_id string, pos int, route string").parquet(
-        f"{work_dir}/routed"
-    )
+    schema = "request_id bigint, file_name string, item_id string, pos int, route string, batch bigint"
+    return spark.read.schema(schema).parquet(out).drop("batch")
 
 
 class RunStream:

@@ -23,7 +23,7 @@ def test_latest_id_first_position_and_routes(spark):
         ("PricePre.csv", "i4", 3, "csv", "Pre"),
         ("RMBS - day1.xlsx", "i6", 5, "workbook", "Day1"),
     }
-    first = mf.first_lookup(mf.with_manifest(_runs(spark, [(1, m)]))).collect()
+    first = mf.first_lookup(files).collect()
     assert [(r.file_name, r.item_id) for r in first] == [("lookup_a.xlsx", "i5")]
 
 
@@ -55,12 +55,13 @@ def test_split_flags_entries_without_exactly_one_arrow(spark):
         ("c->d->e", None, False),
         ("", "", True),
     ]
-    assert m.select("files").first().files is None
+    assert m.select("entry_ok").first().entry_ok is False
+    assert mf.manifest_files(m).count() == 0
 
 
 def test_repeated_names_keep_every_id_in_order(spark):
     m = mf.with_manifest(_runs(spark, [(1, '["P1.csv->a", "x.csv->b", "P1.csv->c", "P1.csv->d"]')]))
-    rows = mf.repeated_names(m).collect()
+    rows = mf.repeated_names(m, mf.manifest_files(m)).collect()
     assert [(r.file_name, r.ids, r.kept_id) for r in rows] == [("P1.csv", ["a", "c", "d"], "d")]
 
 
