@@ -127,10 +127,15 @@ class RunPlan:
     def spark(self):
         return self.landed.spark
 
-    def _shared(self, name: str, build, inputs: tuple[str, ...]) -> DataFrame:
-        """Write ``build()`` once as a table in the shared work folder and reuse it in later jobs
-        of the session while the named landed inputs are unchanged. Plans over a subset of
-        runs (a stream's micro-batch) or without checkpointing compute it in place."""
+    def _shared(self, name: str, build, inputs: tuple[str, ...], durable: bool = False) -> DataFrame:
+        """Build a derived table once and reuse it in later jobs of the session while the named
+        landed inputs are unchanged.
+
+        ``durable`` tables (the parsed documents) are written to the shared work folder, which
+        cuts their lineage; small per-run tables are cached, since recomputing one after a lost
+        executor only re-reads small inputs. Plans over a subset of runs (a stream's
+        micro-batch) or without checkpointing keep their tables to themselves.
+        """
         if not self.checkpoint or self.landed._runs is not None:
             df = build().persist()
             self._persisted.append(df)
@@ -138,7 +143,8 @@ class RunPlan:
         paths = [self.landed.path(t) for t in inputs]
         key = (name, self.landed.data_dir, self.cfg)
         listing = tuple(f for t in inputs for f in self._input_files[t])
-        return reuse_or_build(self.spark, key, paths, lambda: write_table(build(), name), listing)
+        keep = (lambda: write_table(build(), name)) if durable else (lambda: build().persist())
+        return reuse_or_build(self.spark, key, paths, keep, listing)
 
     @cached_property
     def _input_files(self) -> dict[str, tuple]:
@@ -245,7 +251,7 @@ class RunPlan:
         Written once as a Parquet table in the shared work folder and reused by later jobs of
         the session while the landed inputs are unchanged (see ``reuse_or_build``).
         """
-        return self._shared("documents", self._documents, ALL_RESPONSES)
+        return self._shared("documents", self._documents, ALL_RESPONSES, durable=True)
 
     def _documents(self) -> DataFrame:
         """One row per needed document with its parsed grid and file-level checks.

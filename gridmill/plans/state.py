@@ -141,8 +141,7 @@ class Ingest:
         touched = plan.touched_types.join(valid.select("request_id", "requested_at", "as_of"), "request_id")
         cand = touched.withColumn("unit", F.concat(F.lit(PRICE_UNIT_PREFIX), F.col("type")))
         best = winners(cand.select("unit", "request_id", "requested_at", "type", "from_csv"), "unit")
-        # The writers table is rewritten below, so what is read from it is pinned first.
-        newer = materialize(_newer_than_recorded(best, writers))
+        newer = _newer_than_recorded(best, writers).persist()
         route = F.when(F.col("from_csv"), F.lit("csv")).otherwise(F.lit("workbook"))
         rows = plan.clean_price_rows.join(
             newer.select("request_id", F.col("type").alias("Type"), route.alias("route")), ["request_id", "Type", "route"], "left_semi"
@@ -152,7 +151,7 @@ class Ingest:
 
         # Lookup tables.
         lk = plan.lookup_runs.join(block.select("request_id"), "request_id", "left_semi").withColumn("unit", F.lit(LOOKUP_UNIT))
-        lbest = materialize(_newer_than_recorded(winners(lk.select("unit", "request_id", "requested_at"), "unit"), writers))
+        lbest = _newer_than_recorded(winners(lk.select("unit", "request_id", "requested_at"), "unit"), writers).persist()
         # At most one row: the lookup tables have a single writer per block.
         if lbest.take(1):
             batches = plan.lookup_batches.join(lbest.select("request_id"), "request_id", "left_semi")
@@ -163,14 +162,15 @@ class Ingest:
 
         # Record writers, then progress.
         new_writers = newer.select("unit", "request_id", "requested_at").unionByName(lbest.select("unit", "request_id", "requested_at"))
-        merged = winners(writers.unionByName(new_writers), "unit")
-        merged = materialize(merged)
+        # The writers table is rewritten from rows read out of it, so they are pinned first.
+        merged = materialize(winners(writers.unionByName(new_writers), "unit"))
         merged.write.insertInto(self.store.name(WRITERS), overwrite=True)
         marks = block.join(plan.validation.select("request_id", "valid"), "request_id", "left")
         marks.select("request_id", "requested_at", F.coalesce("valid", F.lit(False)).alias("valid")).write.insertInto(
             self.store.name(APPLIED), overwrite=False
         )
-        block.unpersist()
+        for df in (block, newer, lbest):
+            df.unpersist()
 
 
 def _newer_than_recorded(best: DataFrame, writers: DataFrame) -> DataFrame:
