@@ -268,20 +268,25 @@ class RunPlan:
             missing=F.col("status") == "missing",
             error=F.col("status") == "error",
         )
-        sheets = self._range_grid(self.lookup_sheet_requests, F.col("target") == "pricing_days")
-        sheets = _doc(sheets, kind=F.lit("lookup_sheet"), route=F.lit("lookup"), header=F.get(F.col("grid"), 0), header_idx=F.lit(0))
-        wb = self.files.where(F.col("route") == "workbook").withColumn("sheet_name", F.lit(cfg.price_sheet))
-        wb = self._range_grid(wb, F.lit(False))
-        wb = _doc(
-            wb,
-            kind=F.lit("workbook"),
-            target=F.lit("price"),
-            bad_utf8=F.lit(False),
+        # Lookup sheets and price sheets share one join to the landed ranges (one JSON scan).
+        sheet_req = self.lookup_sheet_requests.select(
+            "request_id", "item_id", "sheet_name", "file_name", F.lit(None).cast("int").alias("pos"),
+            F.lit("lookup").alias("route"), F.lit(None).cast("string").alias("type"), "target", "sheet_pos",
+            F.lit("lookup_sheet").alias("kind"),
+        )
+        wb_req = self.files.where(F.col("route") == "workbook").select(
+            "request_id", "item_id", F.lit(cfg.price_sheet).alias("sheet_name"), "file_name", "pos", "route", "type",
+            F.lit("price").alias("target"), F.lit(None).cast("int").alias("sheet_pos"), F.lit("workbook").alias("kind"),
+        )
+        ranged = self._range_grid(sheet_req.unionByName(wb_req), F.col("target") == "pricing_days")
+        ranged = _doc(
+            ranged,
+            bad_utf8=F.when(F.col("kind") == "workbook", F.lit(False)),
             header=F.get(F.col("grid"), 0),
             header_idx=F.lit(0),
         )
         csv = self._csv_documents()
-        docs = listing.unionByName(sheets).unionByName(wb).unionByName(csv)
+        docs = listing.unionByName(ranged).unionByName(csv)
 
         data = F.coalesce(data_rows(F.col("grid"), F.col("header_idx")), F.array().cast(EMPTY_GRID))
         price = F.col("kind").isin("workbook", "csv")
