@@ -18,8 +18,10 @@ def _duck(data_dir, sql):
     return cols, [tuple(r) for r in cur.fetchall()]
 
 
+@pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_job_matches_reference_sql(spark, sf_mid, name):
-    cols, want = _duck(sf_mid, QUERIES[name])
-    got = getattr(jobs, name)(spark, sf_mid).select(*cols).collect()
+def test_job_matches_reference_sql(spark, request, which, name):
+    data_dir = request.getfixturevalue(which)
+    cols, want = _duck(data_dir, QUERIES[name])
+    got = getattr(jobs, name)(spark, data_dir).select(*cols).collect()
     assert Counter(tuple(r) for r in got) == Counter(want)
