@@ -13,7 +13,7 @@ from gridmill.config import DEFAULT_CONFIG, IngestConfig
 from gridmill.functions.csv_text import csv_records
 from gridmill.operators.grid import explode_grid
 from gridmill.plans.runs import LISTING_SCHEMA, metadata_schema
-from gridmill.session import new_work_dir
+from gridmill.session import new_work_dir, reuse_or_build
 from gridmill.sources.landed import LandedInputs
 from gridmill.sources.landing import land_json_lines, read_landed_ranges
 
@@ -31,11 +31,18 @@ def list_sheets(landed: LandedInputs) -> DataFrame:
 
 
 def landed_range_grids(landed: LandedInputs) -> DataFrame:
-    """Every landed used range (copies once), decoded with number tokens kept verbatim."""
+    """Every landed used range (copies once), decoded with number tokens kept verbatim.
+
+    The landing is written once per session while ``sheet_ranges`` is unchanged.
+    """
     keys = ["request_id", "item_id", "sheet_name"]
-    path = new_work_dir(landed.spark, "all-ranges")
-    land_json_lines(landed.sheet_ranges.select(*keys, "body"), keys, "body", path)
-    return read_landed_ranges(landed.spark, path)
+
+    def land() -> DataFrame:
+        path = new_work_dir(landed.spark, "all-ranges")
+        land_json_lines(landed.sheet_ranges.select(*keys, "body"), keys, "body", path)
+        return read_landed_ranges(landed.spark, path)
+
+    return reuse_or_build(landed.spark, ("all-ranges", landed.data_dir), [landed.path("sheet_ranges")], land)
 
 
 def read_sheet_values(landed: LandedInputs) -> DataFrame:

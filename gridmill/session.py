@@ -53,7 +53,9 @@ def write_table(df: DataFrame, label: str) -> DataFrame:
 
 
 # Tables derived from landed inputs, reused within a session while those inputs are unchanged.
+# Least recently used first; the oldest entries are released beyond ``MAX_PREPARED``.
 _PREPARED: dict[tuple, tuple[tuple, DataFrame]] = {}
+MAX_PREPARED = 32
 
 
 def input_listing(spark: SparkSession, paths: list[str]) -> tuple:
@@ -67,9 +69,15 @@ def reuse_or_build(spark: SparkSession, key: tuple, paths: list[str], build, lis
     files are the same; otherwise build (and remember) it."""
     listing = listing if listing is not None else input_listing(spark, paths)
     full_key = (id(spark.sparkContext), spark.sparkContext.applicationId) + key
-    hit = _PREPARED.get(full_key)
+    hit = _PREPARED.pop(full_key, None)
     if hit is not None and hit[0] == listing:
+        _PREPARED[full_key] = hit
         return hit[1]
+    if hit is not None:
+        hit[1].unpersist()
     table = build()
     _PREPARED[full_key] = (listing, table)
+    while len(_PREPARED) > MAX_PREPARED:
+        _, old = _PREPARED.pop(next(iter(_PREPARED)))
+        old.unpersist()
     return table
