@@ -8,6 +8,8 @@ session's checkpoint directory (``spark.checkpoint.dir``) and return the tables
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ from gridmill.session import materialize, new_work_dir
 from gridmill.sinks.tables import PRICES, TableStore
 from gridmill.sources.landed import LandedInputs
 
-PRICE_KEYED = ["request_id", "file_name", "row_idx", *PRICE_COLUMNS]
+LOG = logging.getLogger("gridmill")
 
 
 def _plan(spark: SparkSession, data_dir: str) -> RunPlan:
@@ -45,8 +47,13 @@ def run_ingest(spark: SparkSession, data_dir: str, block_unit: str | None = None
 
 
 def ingest_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored price table after every run is applied in requested_at order."""
-    store, _ = run_ingest(spark, data_dir)
+    """The stored price table after every run is applied in requested_at order.
+
+    The row count of each stored table is reported to the log (one short line per table).
+    """
+    store, totals = run_ingest(spark, data_dir)
+    for row in totals.collect():
+        LOG.info("stored table %s holds %d rows", row["table"], row["Total"])
     return store.scan(PRICES)
 
 
