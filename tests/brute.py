@@ -1,4 +1,4 @@
-"""Plain-Python statements of the ingest over the landed tables, used as test oracles.
+"""Plain-Python statements of the ingest over the landed tables, used as independent statements of the expected results.
 
 They read the Parquet files with pyarrow and follow the rules file by file and run by run,
 with none of the library's code.
