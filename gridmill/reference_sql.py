@@ -134,6 +134,71 @@ FROM r JOIN run_requests q USING (request_id)
 WHERE epoch_us(fetched_at) - epoch_us(q.requested_at) > CAST(3600 AS BIGINT) * 1000000
 """
 
+# Files of routed runs with their Type (NULL when the name yields none).
+_TYPED_FILES = (
+    "WITH rf AS (" + ROUTE_FILES + """), raw AS (
+  SELECT *, CASE route
+      WHEN 'workbook' THEN split_part(split_part(split_part(file_name, '- ', 2), '- ', 1), '.xlsx', 1)
+      WHEN 'csv' THEN split_part(split_part(split_part(file_name, 'Price', 2), 'Price', 1), '.csv', 1)
+    END AS raw_type
+  FROM rf)
+SELECT *, CASE WHEN raw_type <> '' THEN upper(substr(raw_type, 1, 1)) || lower(substr(raw_type, 2)) END AS type
+FROM raw
+"""
+)
+
+# Per routed run: distinct files of each route.
+RUN_FILE_SUMMARY = (
+    "SELECT request_id, CAST(count(DISTINCT file_name) FILTER (WHERE route = 'lookup') AS INTEGER) AS n_lookup, "
+    "CAST(count(DISTINCT file_name) FILTER (WHERE route = 'workbook') AS INTEGER) AS n_workbook, "
+    "CAST(count(DISTINCT file_name) FILTER (WHERE route = 'csv') AS INTEGER) AS n_csv FROM ("
+    + ROUTE_FILES
+    + ") GROUP BY request_id"
+)
+
+# Document-service address of every needed response.
+REQUEST_LOCATIONS = (
+    "SELECT DISTINCT request_id, item_id, 'listing' AS kind, "
+    "'https://docs.example.test/v1.0/drive/items/' || item_id || '/workbook/worksheets/' AS location FROM ("
+    + FIRST_LOOKUP_FILE
+    + ") UNION ALL SELECT DISTINCT request_id, item_id, 'range', "
+    "'https://docs.example.test/v1.0/drive/items/' || item_id || '/workbook/worksheets/Pricing/usedRange' FROM ("
+    + ROUTE_FILES
+    + ") WHERE route = 'workbook' UNION ALL SELECT DISTINCT request_id, item_id, 'metadata', "
+    "'https://docs.example.test/v1.0/drive/items/' || item_id FROM ("
+    + ROUTE_FILES
+    + ") WHERE route = 'csv'"
+)
+
+# Per run and usable Type: whether a CSV file has it.
+TOUCHED_TYPES = (
+    "SELECT request_id, type, bool_or(route = 'csv') AS from_csv FROM ("
+    + _TYPED_FILES
+    + ") WHERE route IN ('workbook', 'csv') AND type IS NOT NULL GROUP BY request_id, type"
+)
+
+# Price-route files whose name yields no Type.
+TYPE_NAME_ERRORS = (
+    "SELECT request_id, file_name, route FROM (" + _TYPED_FILES + ") WHERE route IN ('workbook', 'csv') AND type IS NULL"
+)
+
+# Extension routing of the reduced files.
+ROUTE_BY_EXTENSION = (
+    "SELECT request_id, file_name, CASE WHEN ends_with(file_name, '.xlsx') THEN 'workbook' ELSE 'csv' END AS route FROM ("
+    + ROUTE_FILES
+    + ")"
+)
+
+# Workbook-route files across runs.
+FILES_FOR_ROUTE = "SELECT request_id, file_name, item_id, pos FROM (" + ROUTE_FILES + ") WHERE route = 'workbook'"
+
+# Distinct raw type texts and their capitalised form.
+CAPITALIZE_TYPE = (
+    "SELECT DISTINCT raw_type AS raw, upper(substr(raw_type, 1, 1)) || lower(substr(raw_type, 2)) AS type FROM ("
+    + _TYPED_FILES
+    + ") WHERE raw_type IS NOT NULL AND raw_type <> ''"
+)
+
 QUERIES = {
     "parse_manifest": PARSE_MANIFEST,
     "split_manifest_entries": SPLIT_MANIFEST_ENTRIES,
@@ -145,6 +210,13 @@ QUERIES = {
     "resolve_downloads": RESOLVE_DOWNLOADS,
     "list_sheets": LIST_SHEETS,
     "late_landings": LATE_LANDINGS,
+    "run_file_summary": RUN_FILE_SUMMARY,
+    "request_locations": REQUEST_LOCATIONS,
+    "touched_types": TOUCHED_TYPES,
+    "type_name_errors": TYPE_NAME_ERRORS,
+    "route_by_extension": ROUTE_BY_EXTENSION,
+    "files_for_route": FILES_FOR_ROUTE,
+    "capitalize_type": CAPITALIZE_TYPE,
     "error_responses": ERROR_RESPONSES,
     "scan_price_table": SCAN_PRICE_TABLE,
     "table_totals": TABLE_TOTALS,
