@@ -242,3 +242,32 @@ def validation(data_dir):
             reasons.add("no_as_of")
         out[rid] = sorted(reasons)
     return out
+
+
+def lookup_batches(data_dir):
+    """(request_id, target) -> distinct clean rows in sheet order, for every run's first lookup file."""
+    ranges = {(r["request_id"], r["item_id"], r["sheet_name"]): r["body"] for r in table(data_dir, "sheet_ranges")}
+    listings = {(r["request_id"], r["item_id"]): r["body"] for r in table(data_dir, "sheet_listings")}
+    out = {}
+    for run in table(data_dir, "run_requests"):
+        rid = run["request_id"]
+        files = manifest_files(run["input1"]) or {}
+        lookups = sorted((f["pos"], f["item_id"]) for f in files.values() if f["route"] == "lookup")
+        if not lookups:
+            continue
+        item = lookups[0][1]
+        ldoc = _json(listings.get((rid, item)) or "null")
+        if not _grid_ok(ldoc, "value"):
+            continue
+        picks = {}
+        for n in [v["name"] for v in ldoc["value"]]:
+            target = {"PricingDays": "pricing_days", "SycodeToExclude": "exclusions"}.get(n, "traders")
+            picks[target] = n
+        for target, sheet in picks.items():
+            rdoc = _json(ranges.get((rid, item, sheet)) or "null")
+            key = "text" if target == "pricing_days" else "values"
+            if not _grid_ok(rdoc, key):
+                continue
+            width = 3 if target == "pricing_days" else 2
+            out[(rid, target)] = clean([[cell(c) for c in r] for r in rdoc[key][1:]], width)
+    return out
