@@ -153,6 +153,12 @@ class TableStore:
         with_static.write.insertInto(self.name(table), overwrite=True)
 
 
+def stage_view(df: DataFrame, name: str) -> DataFrame:
+    """Expose a batch to SQL under ``name``, replacing any earlier view of that name."""
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.table(_quote(name))
+
+
 def _stage(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path`` and read it back, so a table can be rewritten from its own rows."""
     df.write.mode("errorifexists").parquet(path)

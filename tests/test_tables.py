@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from gridmill import jobs
 from gridmill.config import STORED_PRICE_COLUMNS
 from gridmill.session import new_work_dir
-from gridmill.sinks.tables import PRICES, TableStore
+from gridmill.sinks.tables import PRICES, TableStore, stage_view
 from gridmill.streaming.runs import stream_manifest_routing, stream_price_counts
 
 SCHEMA = ", ".join(f"{c} string" for c in STORED_PRICE_COLUMNS)
@@ -65,3 +65,9 @@ def test_streams_agree_with_batch(spark, sf_small):
     rows = jobs.clean_price_rows(spark, sf_small)
     want = rows.groupBy("Type").agg(F.count(F.lit(1)).alias("n"), F.count_distinct("request_id").alias("r")).collect()
     assert counts == {r.Type: (r.n, r.r) for r in want}
+
+
+def test_stage_view_replaces_earlier_view(spark):
+    stage_view(spark.createDataFrame([(1,)], "x int"), "staged_batch")
+    stage_view(spark.createDataFrame([(2,), (3,)], "x int"), "staged_batch")
+    assert sorted(r.x for r in spark.sql("SELECT x FROM staged_batch").collect()) == [2, 3]
