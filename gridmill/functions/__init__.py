@@ -1 +1 @@
-"""Column-level functions: name parsing, cell decoding and CSV splitting."""
+"""Column-level functions: name parsing and CSV splitting."""

@@ -14,11 +14,6 @@ from pyspark.sql import functions as F
 from gridmill.config import DEFAULT_CONFIG, IngestConfig
 
 
-def bind_cells(row: Column, width: int) -> Column:
-    """The first ``width`` cells of a row by position; missing cells are NULL."""
-    return F.array(*[F.get(row, i) for i in range(width)])
-
-
 def is_blank(cells: Column) -> Column:
     """True when every cell is missing: NULL or exactly ``''`` (spaces are data).
 

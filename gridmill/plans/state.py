@@ -20,7 +20,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridmill.config import LOOKUP_COLUMNS, PRICE_COLUMNS, STORED_PRICE_COLUMNS
+from gridmill.config import LOOKUP_COLUMNS, STORED_PRICE_COLUMNS
 from gridmill.plans.runs import RunPlan
 from gridmill.session import materialize
 from gridmill.sinks.tables import PRICES, TableStore
@@ -179,6 +179,3 @@ def _newer_than_recorded(best: DataFrame, writers: DataFrame) -> DataFrame:
     j = best.join(rec, "unit", "left")
     return j.where(F.col("rec").isNull() | (F.struct("requested_at", "request_id") > F.col("rec"))).drop("rec")
 
-
-def price_row_columns() -> list[str]:
-    return list(PRICE_COLUMNS)

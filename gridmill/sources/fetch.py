@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame
 
 LANDED_SCHEMA = "request_id bigint, item_id string, kind string, location string, ok boolean, error string, n_bytes bigint, body binary"
