@@ -27,6 +27,8 @@ from gridmill.sinks.tables import PRICES, TableStore
 
 WRITERS = "writers"  # unit ('price:<Type>' or 'lookup'), request_id, requested_at
 APPLIED = "applied_runs"  # request_id, requested_at, valid: progress of the run-by-run ingest
+WRITERS_SCHEMA = "unit string, request_id bigint, requested_at timestamp"
+APPLIED_SCHEMA = "request_id bigint, requested_at timestamp, valid boolean"
 LOOKUP_UNIT = "lookup"
 PRICE_UNIT_PREFIX = "price:"
 
@@ -101,15 +103,21 @@ class Ingest:
         self.store.create(landed.price_store, PRICES)
         self.store.create(landed.trader_store, "traders")
         self.store.create(landed.exclusion_store, "exclusions")
-        if not self.store.exists(WRITERS):
-            empty = self.spark.createDataFrame([], "unit string, request_id bigint, requested_at timestamp")
-            empty.write.format(self.store.cfg.table_format).saveAsTable(self.store.name(WRITERS))
-        if not self.store.exists(APPLIED):
-            empty = self.spark.createDataFrame([], "request_id bigint, requested_at timestamp, valid boolean")
-            empty.write.format(self.store.cfg.table_format).saveAsTable(self.store.name(APPLIED))
+
+    def _progress(self, table: str, schema: str) -> DataFrame:
+        """A progress table, or an empty frame before its first write."""
+        if self.store.exists(table):
+            return self.spark.table(self.store.name(table))
+        return self.spark.createDataFrame([], schema)
+
+    def _write_progress(self, df: DataFrame, table: str, overwrite: bool) -> None:
+        if not self.store.exists(table):
+            df.write.format(self.store.cfg.table_format).saveAsTable(self.store.name(table))
+        else:
+            df.write.insertInto(self.store.name(table), overwrite=overwrite)
 
     def pending_runs(self) -> DataFrame:
-        applied = self.spark.table(self.store.name(APPLIED)).select("request_id")
+        applied = self._progress(APPLIED, APPLIED_SCHEMA).select("request_id")
         return self.plan.landed.runs.select("request_id", "requested_at").join(applied, "request_id", "left_anti")
 
     def apply(self, block_unit: str | None = None, max_blocks: int | None = None) -> int:
@@ -135,7 +143,7 @@ class Ingest:
         plan = self.plan
         block = block.persist()
         valid = plan.valid_runs.join(block.select("request_id"), "request_id", "left_semi")
-        writers = self.spark.table(self.store.name(WRITERS))
+        writers = self._progress(WRITERS, WRITERS_SCHEMA)
 
         # Price partitions.
         touched = plan.touched_types.join(valid.select("request_id", "requested_at", "as_of"), "request_id")
@@ -164,11 +172,10 @@ class Ingest:
         new_writers = newer.select("unit", "request_id", "requested_at").unionByName(lbest.select("unit", "request_id", "requested_at"))
         # The writers table is rewritten from rows read out of it, so they are pinned first.
         merged = materialize(winners(writers.unionByName(new_writers), "unit"))
-        merged.write.insertInto(self.store.name(WRITERS), overwrite=True)
+        self._write_progress(merged, WRITERS, overwrite=True)
         marks = block.join(plan.validation.select("request_id", "valid"), "request_id", "left")
-        marks.select("request_id", "requested_at", F.coalesce("valid", F.lit(False)).alias("valid")).write.insertInto(
-            self.store.name(APPLIED), overwrite=False
-        )
+        marks = marks.select("request_id", "requested_at", F.coalesce("valid", F.lit(False)).alias("valid"))
+        self._write_progress(marks, APPLIED, overwrite=False)
         for df in (block, newer, lbest):
             df.unpersist()
 
