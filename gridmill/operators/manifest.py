@@ -1,8 +1,11 @@
 """Manifest operators: decode, split, reduce and route each run's ``file name->item id`` list.
 
-A run's manifest is one short JSON array, so every step here works inside the run's row with
-array functions: decoding, splitting, "last id per name" and routing need no shuffle, and
-they work the same on a stream of run requests.
+A run's manifest is one JSON array in the run's row. It is decoded in place (a variant parse
+that rejects anything but an array of strings), exploded into one row per entry with its
+position, and reduced to one file per name with ``groupBy(request_id, file_name)``: the last
+entry's id and the first entry's position (``max_by`` / ``min``, partially aggregated before
+the shuffle). All entries of a run sit in one row, so a stream's micro-batch can be routed on
+its own.
 """
 
 from __future__ import annotations

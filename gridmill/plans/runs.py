@@ -2,7 +2,8 @@
 
 Shape of the work:
 
-* The manifest of each run is decoded, split, reduced and routed inside the run's row.
+* The manifest of each run is decoded inside its row, exploded into entries and reduced to
+  one file per name with a small ``groupBy(request_id, file_name)``.
 * ``documents`` holds one row per document a run needs: the lookup listing, each dispatched
   lookup sheet, each price workbook's price sheet and each price CSV, with its grid parsed and
   every file-level check (width, blank rows, repeats, data rows) evaluated as array
@@ -11,8 +12,9 @@ Shape of the work:
 * Validation is one small aggregation per run.
 * Clean rows are exploded from the documents of valid runs only.
 
-Shuffles: the landed copies of each response table are reduced to one row per key, and
-documents join their responses on (request_id, item_id[, sheet_name]). Nothing is hashed on
+Shuffles: the landed copies of each response table are reduced to one row per key, documents
+join their responses on (request_id, item_id[, sheet_name]), and per-run tables group on
+request_id. Nothing is hashed on
 ``item_id`` alone, which would put the shared lookup workbook (one item id used by every desk)
 on one task.
 """
@@ -113,7 +115,8 @@ class RunPlan:
         self.landed = landed
         self.cfg = cfg
         # ``documents`` feeds validation, clean rows and reports; with ``checkpoint`` it is
-        # computed once and read back from the checkpoint folder afterwards.
+        # written once to the shared work folder and read back afterwards, and the small
+        # per-run tables are cached and reused by later jobs of the session.
         self.checkpoint = checkpoint
         self._persisted: list[DataFrame] = []
 
@@ -155,7 +158,7 @@ class RunPlan:
     @cached_property
     def manifested(self) -> DataFrame:
         """Run rows with their decoded manifest; small (one row per run) and used by every
-        branch, so it is written once."""
+        branch, so it is built once and cached."""
         return self._shared(
             "manifests", lambda: with_manifest(self.landed.runs.select(*RUN_COLUMNS), self.cfg), ("run_requests",)
         )
