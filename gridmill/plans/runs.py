@@ -221,11 +221,13 @@ class RunPlan:
         Returns request_id, item_id, sheet_name and the parsed body ``b`` (NULL if unreadable).
         """
         keys = ["request_id", "item_id", "sheet_name"]
+        # Copies collapse first (partially aggregated before the shuffle), so a response landed
+        # many times never reaches the join as a hot key.
         bodies = (
             self.landed.table("sheet_ranges")
             .select(*keys, "body")
-            .join(self.needed_ranges, keys, "left_semi")
             .dropDuplicates(keys)
+            .join(self.needed_ranges, keys, "left_semi")
         )
         path = new_work_dir(self.spark, "ranges")
         land_json_lines(bodies, keys, "body", path)
