@@ -71,3 +71,10 @@ def test_stage_view_replaces_earlier_view(spark):
     stage_view(spark.createDataFrame([(1,)], "x int"), "staged_batch")
     stage_view(spark.createDataFrame([(2,), (3,)], "x int"), "staged_batch")
     assert sorted(r.x for r in spark.sql("SELECT x FROM staged_batch").collect()) == [2, 3]
+
+
+def test_stream_restart_keeps_rows_once(spark, sf_small):
+    work = new_work_dir(spark, "test-restart")
+    first = Counter(tuple(r) for r in stream_manifest_routing(spark, sf_small, work).collect())
+    again = Counter(tuple(r) for r in stream_manifest_routing(spark, sf_small, work).collect())
+    assert first == again and sum(first.values()) > 0
