@@ -126,7 +126,10 @@ class Ingest:
         block = F.date_trunc(block_unit, "requested_at") if block_unit else F.lit(None).cast("timestamp")
         ranked = pending.withColumn("block", block)
         # One value per block of time: a short list, bounded by the time span of the runs.
-        blocks = [r.block for r in ranked.select("block").distinct().orderBy("block").collect()]
+        if block_unit:
+            blocks = [r.block for r in ranked.select("block").distinct().orderBy("block").collect()]
+        else:
+            blocks = [None]
         done = 0
         for b in blocks:
             if max_blocks is not None and done >= max_blocks:
