@@ -26,6 +26,11 @@ def _quote(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
 
 
+def _string_literal(text: str) -> str:
+    """A Spark SQL string literal holding ``text`` exactly."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 @contextmanager
 def dynamic_partition_overwrite(spark: SparkSession):
     """Overwrite only the partitions present in the written rows, then restore the setting.
@@ -53,9 +58,7 @@ class TableStore:
         self.cfg = cfg
         self.location = location.rstrip("/")
         self.database = database or f"gridmill_{uuid.uuid4().hex[:12]}"
-        spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {_quote(self.database)} LOCATION '{self.location}'"
-        )
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(self.database)} LOCATION {_string_literal(self.location)}")
 
     def name(self, table: str) -> str:
         return f"{_quote(self.database)}.{_quote(table)}"
