@@ -758,3 +758,17 @@ def replace_by_trader_lists(spark: SparkSession, data_dir: str, request_id: int
     marked = stored.join(codes, "Sycode", "left").join(traders, "Trader", "left")
     kept = marked.where(~(F.coalesce("code_hit", F.lit(False)) & F.coalesce("trader_hit", F.lit(False))))
     return kept.select("Sycode", "Trader").unionByName(batch)
+
+
+def excluded_securities_in_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored price rows, after every run, of securities the stored exclusion list names.
+
+    The ingest never applies the exclusion list to prices; this report shows where the two
+    disagree: GenevaSycode, Type, DateAsOf, Reason and n_rows. Codes compare exactly.
+    """
+    fs = FinalState(_plan(spark, data_dir))
+    excluded = fs.lookups.where(F.col("target") == "exclusions").select(
+        F.col("cells")[0].alias("GenevaSycode"), F.col("cells")[1].alias("Reason")
+    ).distinct()
+    counts = fs.prices.groupBy("GenevaSycode", "Type", "DateAsOf").agg(F.count(F.lit(1)).alias("n_rows"))
+    return counts.join(excluded, "GenevaSycode").select("GenevaSycode", "Type", "DateAsOf", "Reason", "n_rows")

@@ -83,3 +83,19 @@ def test_land_documents_lists_every_needed_address(spark, sf_small):
     for r in landed:
         if r.kind == "metadata" and (r.request_id, r.item_id) in bodies:
             assert r.landed and r.n_bytes == len(bodies[(r.request_id, r.item_id)].encode("utf-8"))
+
+
+def test_excluded_securities_in_prices(spark, sf_small):
+    prices = jobs.ingest_runs(spark, sf_small).collect()
+    state = jobs.rebuild_lookup_state(spark, sf_small).collect()
+    reasons = defaultdict(set)
+    for r in state:
+        if r.target == "exclusions":
+            reasons[r.cells[0]].add(r.cells[1])
+    counts = Counter((r.GenevaSycode, r.Type, r.DateAsOf) for r in prices if r.GenevaSycode in reasons)
+    want = Counter()
+    for (code, t, d), n in counts.items():
+        for reason in reasons[code]:
+            want[(code, t, d, reason)] = n
+    got = Counter({(r.GenevaSycode, r.Type, r.DateAsOf, r.Reason): r.n_rows for r in jobs.excluded_securities_in_prices(spark, sf_small).collect()})
+    assert got == want
