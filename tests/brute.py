@@ -81,8 +81,8 @@ def price_file_rows(data_dir):
                 body = ranges.get((rid, f["item_id"], "Pricing"))
                 if body is None:
                     continue
-                doc = json.loads(body, parse_float=str, parse_int=str)
-                if "values" not in doc:
+                doc = _json(body)
+                if not _grid_ok(doc, "values"):
                     continue
                 rows = [[cell(c) for c in r] for r in doc["values"][1:]]
                 out[(rid, name)] = clean(rows, NINE)
@@ -91,7 +91,10 @@ def price_file_rows(data_dir):
                 d = docs.get((rid, f["item_id"]))
                 if m is None or d is None:
                     continue
-                url = json.loads(m).get("@microsoft.graph.downloadUrl")
+                mdoc = _json(m)
+                if not isinstance(mdoc, dict) or "error" in mdoc:
+                    continue
+                url = mdoc.get("@microsoft.graph.downloadUrl")
                 if url is None or url != d["download_url"]:
                     continue
                 try:
