@@ -66,9 +66,11 @@ def rerun_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     first = Ingest(_plan(spark, data_dir), store)
     first.seed()
     first.apply(block_unit="month", max_blocks=1)
+    # The restarted job finds the first month recorded as applied and applies the rest as
+    # one block; the order guard makes that equal to resuming month by month.
     again = Ingest(_plan(spark, data_dir), store)
     again.seed()
-    again.apply(block_unit="month")
+    again.apply()
     return store.scan(PRICES)
 
 

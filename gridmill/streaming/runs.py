@@ -89,14 +89,14 @@ class RunStream:
         latest = earlier.agg(F.max("batch").alias("batch"))
         return earlier.join(latest, "batch", "left_semi").drop("batch")
 
-    def ready_runs(self, batch: DataFrame, batch_id: int, final: bool = False) -> DataFrame:
-        """Ready runs of this micro-batch plus earlier pending runs; the rest stay pending."""
+    def ready_runs(self, batch: DataFrame, batch_id: int, final: bool = False) -> tuple[RunPlan, DataFrame]:
+        """A plan over this micro-batch's runs plus earlier pending runs, and the runs that are
+        ready (request_id, requested_at); the rest stay pending. Call ``release`` on the plan
+        when done with it."""
         runs = batch.select(*RUN_COLUMNS).unionByName(self._pending_before(batch_id)).dropDuplicates(["request_id"])
         runs = runs.checkpoint(eager=True)
         plan = RunPlan(LandedInputs(self.spark, self.data_dir, runs=runs))
         missing = plan.validation.where(F.array_contains("reasons", "missing_response")).select("request_id")
-        missing = missing.checkpoint(eager=True)
-        plan.release()
         newest = runs.agg(F.max("requested_at").alias("newest")).withColumn("k", F.lit(1))
         waiting = (
             runs.join(missing, "request_id", "left_semi")
@@ -109,7 +109,8 @@ class RunStream:
             waiting = waiting.where(F.lit(False))
         waiting.write.mode("overwrite").parquet(f"{self.pending_root}/batch={batch_id}")
         still = self.spark.read.schema(RUN_SCHEMA).parquet(f"{self.pending_root}/batch={batch_id}")
-        return runs.join(still, "request_id", "left_anti")
+        ready = runs.join(still, "request_id", "left_anti").select("request_id", "requested_at")
+        return plan, ready
 
 
 # Batch id of the flush after the stream has drained: larger than any micro-batch id.
@@ -125,9 +126,8 @@ def stream_run_ingest(spark: SparkSession, data_dir: str, work_dir: str | None =
     driver = RunStream(spark, data_dir, work_dir)
 
     def apply(batch: DataFrame, batch_id: int, final: bool = False) -> None:
-        ready = driver.ready_runs(batch, batch_id, final)
-        plan = RunPlan(LandedInputs(spark, data_dir, runs=ready))
-        Ingest(plan, store).apply_block(ready.select("request_id", "requested_at"))
+        plan, ready = driver.ready_runs(batch, batch_id, final)
+        Ingest(plan, store).apply_block(ready)
         plan.release()
 
     query = (
@@ -150,9 +150,9 @@ def stream_price_counts(spark: SparkSession, data_dir: str, work_dir: str | None
     ledger = f"{work_dir}/ledger"
 
     def count(batch: DataFrame, batch_id: int, final: bool = False) -> None:
-        ready = driver.ready_runs(batch, batch_id, final)
-        plan = RunPlan(LandedInputs(spark, data_dir, runs=ready))
-        per_run = plan.clean_price_rows.groupBy("Type", "request_id").agg(F.count(F.lit(1)).alias("n"))
+        plan, ready = driver.ready_runs(batch, batch_id, final)
+        rows = plan.clean_price_rows.join(ready.select("request_id"), "request_id", "left_semi")
+        per_run = rows.groupBy("Type", "request_id").agg(F.count(F.lit(1)).alias("n"))
         # One folder per micro-batch: a replayed batch overwrites its own counts.
         per_run.write.mode("overwrite").parquet(f"{ledger}/batch={batch_id}")
         plan.release()

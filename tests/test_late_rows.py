@@ -30,15 +30,15 @@ def test_run_waits_for_late_csv_rows(spark, sf_small):
     work = new_work_dir(spark, "test-late")
     batch = spark.read.schema(RUN_SCHEMA).parquet(f"{early}/run_requests.parquet")
 
-    first = RunStream(spark, early, work, max_wait="100000 days").ready_runs(batch, 0)
+    _, first = RunStream(spark, early, work, max_wait="100000 days").ready_runs(batch, 0)
     ready_first = {r.request_id for r in first.select("request_id").collect()}
     assert late_run not in ready_first
 
     # The CSV documents have landed now; the next micro-batch brings no new runs.
     empty = spark.createDataFrame([], RUN_SCHEMA)
-    second = RunStream(spark, later, work, max_wait="100000 days").ready_runs(empty, 1)
+    _, second = RunStream(spark, later, work, max_wait="100000 days").ready_runs(empty, 1)
     assert {r.request_id for r in second.select("request_id").collect()} == {late_run}
 
     # Without new rows, a waiting run is released once its wait is over.
-    third = RunStream(spark, early, new_work_dir(spark, "test-late2"), max_wait="0 days").ready_runs(batch, 0)
+    _, third = RunStream(spark, early, new_work_dir(spark, "test-late2"), max_wait="0 days").ready_runs(batch, 0)
     assert late_run in {r.request_id for r in third.where(F.col("request_id") == late_run).collect()}
