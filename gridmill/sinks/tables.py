@@ -8,11 +8,13 @@ tables, whose identifiers are quoted.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from gridmill.config import DEFAULT_CONFIG, LOOKUP_COLUMNS, STORED_PRICE_COLUMNS, IngestConfig
 
@@ -57,7 +59,8 @@ class TableStore:
         self.spark = spark
         self.cfg = cfg
         self.location = location.rstrip("/")
-        self.database = database or f"gridmill_{uuid.uuid4().hex[:12]}"
+        # The same location always opens the same database, so a restarted job finds its tables.
+        self.database = database or "gridmill_" + hashlib.sha1(self.location.encode()).hexdigest()[:16]
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(self.database)} LOCATION {_string_literal(self.location)}")
 
     def name(self, table: str) -> str:
@@ -65,7 +68,36 @@ class TableStore:
 
     # ---------------------------------------------------------------- catalog checks
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(f"{self.database}.{table}")
+        if self.spark.catalog.tableExists(f"{self.database}.{table}"):
+            return True
+        return self._register_existing(table)
+
+    def _register_existing(self, table: str) -> bool:
+        """Register a table whose files a job of an earlier session left under the location
+        (a new session's catalog does not know them); returns whether there was one."""
+        path = f"{self.location}/{table}"
+        try:
+            found = self.spark.read.format(self.cfg.table_format).load(path)
+        except Exception:  # nothing was written there
+            return False
+        schema = found.schema
+        if table in TABLE_COLUMNS:
+            # Known tables are all strings; inference would turn a partition value like '01'
+            # into a number.
+            cols = list(TABLE_COLUMNS[table])
+            if table == PRICES:
+                cols = [c for c in cols if c != PARTITION_COLUMN] + [PARTITION_COLUMN]
+            schema = StructType([StructField(c, StringType()) for c in cols])
+        if table == PRICES:
+            cols = ", ".join(f"{_quote(f.name)} STRING" for f in schema.fields)
+            self.spark.sql(
+                f"CREATE TABLE {self.name(table)} ({cols}) USING {self.cfg.table_format} "
+                f"PARTITIONED BY ({_quote(PARTITION_COLUMN)}) LOCATION {_string_literal(path)}"
+            )
+            self.spark.sql(f"ALTER TABLE {self.name(table)} RECOVER PARTITIONS")
+        else:
+            self.spark.catalog.createTable(f"{self.database}.{table}", path=path, source=self.cfg.table_format, schema=schema)
+        return True
 
     def is_empty(self, table: str) -> bool:
         return self.spark.table(self.name(table)).isEmpty()

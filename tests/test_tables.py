@@ -78,3 +78,12 @@ def test_stream_restart_keeps_rows_once(spark, sf_small):
     first = Counter(tuple(r) for r in stream_manifest_routing(spark, sf_small, work).collect())
     again = Counter(tuple(r) for r in stream_manifest_routing(spark, sf_small, work).collect())
     assert first == again and sum(first.values()) > 0
+
+
+def test_ingest_stream_restart_applies_nothing_twice(spark, sf_small):
+    from gridmill.streaming.runs import stream_run_ingest
+
+    work = new_work_dir(spark, "test-stream-restart")
+    first = Counter(tuple(r) for r in stream_run_ingest(spark, sf_small, work).collect())
+    again = Counter(tuple(r) for r in stream_run_ingest(spark, sf_small, work).collect())
+    assert first == again and sum(first.values()) > 0
