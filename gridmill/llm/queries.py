@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from gridmill.llm.decontaminate import find_leaks
 from gridmill.llm.exact_dedup import exact_groups
 from gridmill.llm.language_id import fit_languages, id_remainder, identify_languages
+from gridmill.llm.language_model import score_texts
 from gridmill.llm.near_dedup import near_duplicate_groups
 from gridmill.llm.packing import pack_documents
+from gridmill.llm.passage_dedup import repeated_passages
 from gridmill.llm.quality import fit_quality, score_quality, word_vectors
+from gridmill.llm.substring_dedup import remove_repeats
 from gridmill.llm.url_filter import judge_urls
 
 #: Host, path and verdict of each URL rule.
@@ -30,11 +33,21 @@ def tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def removed_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the 50-byte strings that an earlier document has too."""
+    return remove_repeats(table(spark, folder, "documents"))
+
+
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the copy that stays; texts are equal if they differ in the case of A-Z at most."""
     return exact_groups(table(spark, folder, "documents"))
 
 
+def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every passage of 50 words or more that an earlier document has too, exactly or nearly."""
+    return repeated_passages(table(spark, folder, "documents"))
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every document that contains a test item of the benchmark, with the item and the alignment score."""
     return find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
@@ -71,3 +84,10 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = id_remainder(F.col("doc_id"), 4) == 2
     found = identify_languages(docs, fit_languages(docs.where(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability under a model of nine tenths of the documents; the rest measures the fit."""
+    held_out = id_remainder(F.col("doc_id"), 10) == 0
+    scores = score_texts(table(spark, folder, "documents"), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[2:])
