@@ -166,12 +166,13 @@ def near_duplicate_groups(docs: DataFrame, least: float = 0.8) -> DataFrame:
         "doc_id", F.explode("sketches").alias("key")
     )
     keys = write_table(keys.distinct(), "sketch-keys")
-    shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    # Written first, so that Spark can split the join at a key that very many documents have.
+    shared = write_table(keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "shared-keys")
     members = write_table(keys.join(shared, "key"), "sketch-members")
     # The document that meets most others is likely to lie in the middle of its group.
     degree = members.groupBy("doc_id").agg(F.sum("n").alias("degree"))
     ranked = members.join(degree, "doc_id").select("key", "doc_id", F.struct("degree", -F.col("doc_id")).alias("rank"))
-    leaders = ranked.groupBy("key").agg((-F.max("rank")["col2"]).alias("leader"))
+    leaders = write_table(ranked.groupBy("key").agg((-F.max("rank")["col2"]).alias("leader")), "leaders")
     pairs = members.join(leaders, "key").where("doc_id != leader").select(F.col("doc_id").alias("a"), F.col("leader").alias("b")).distinct()
     alike = _verified(pairs, docs.dropDuplicates(["doc_id"]), least)
     copies = sketched.join(same, "whole").where("doc_id != first_id").select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
