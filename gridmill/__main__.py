@@ -13,13 +13,13 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from gridmill import jobs
+from gridmill import jobs, reports
 from gridmill.streaming import runs as streams
 
 
 def available() -> dict:
     found = {}
-    for module in (jobs, streams):
+    for module in (jobs, reports, streams):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
             if not name.startswith("_") and fn.__module__ == module.__name__ and params[:2] == ["spark", "data_dir"]:

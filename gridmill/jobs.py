@@ -9,6 +9,7 @@ session's checkpoint directory (``spark.checkpoint.dir``) and return the tables
 from __future__ import annotations
 
 import logging
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from gridmill.operators.grid import blanks_filled, explode_grid, header_record,
 from gridmill.plans import responses as rs
 from gridmill.plans.runs import RunPlan, order_key
 from gridmill.plans.state import FinalState, Ingest
-from gridmill.session import materialize, new_work_dir
+from gridmill.session import materialize, new_work_dir, write_table
 from gridmill.sinks.tables import PRICES, TableStore
 from gridmill.sources.landed import LandedInputs
 
@@ -36,24 +37,51 @@ def _store(spark: SparkSession, label: str) -> TableStore:
 
 
 # ====================================================================== whole ingest
-def run_ingest(spark: SparkSession, data_dir: str, block_unit: str | None = None) -> tuple[TableStore, DataFrame]:
-    """Apply every run in order to a copy of the stored tables; returns the store and row counts."""
-    plan = _plan(spark, data_dir)
-    store = _store(spark, "ingest")
+def run_ingest(
+    spark: SparkSession, data_dir: str, block_unit: str | None = None, location: str | None = None, runs: DataFrame | None = None
+) -> tuple[TableStore, DataFrame]:
+    """Apply runs in order to the stored tables; returns the store and its row counts.
+
+    ``location`` is the store's folder. If an earlier call left tables there, they are continued with
+    the runs not applied yet; else, and without a location, a new store starts from copies of the
+    stored input tables. ``runs`` limits the call to some of the run requests.
+    """
+    plan = RunPlan(LandedInputs(spark, data_dir, runs=runs))
+    store = TableStore(spark, location) if location else _store(spark, "ingest")
     job = Ingest(plan, store)
     job.seed()
     job.apply(block_unit=block_unit)
     return store, store.totals()
 
 
+def _log_totals(totals: DataFrame) -> None:
+    for row in totals.collect():  # one row per stored table
+        LOG.info("stored table %s holds %d rows", row["table"], row["Total"])
+
+
+def refresh_existing_tables(
+    spark: SparkSession, data_dir: str, split: datetime = datetime(2025, 1, 1, tzinfo=timezone.utc), location: str | None = None
+) -> DataFrame:
+    """Ingest the runs requested before ``split``, then continue the same store with all others.
+
+    Returns every row of the four stored tables as table and cells.
+    """
+    location = location or new_work_dir(spark, "refresh-store")
+    requests = LandedInputs(spark, data_dir).runs
+    for runs in (requests.where(F.col("requested_at") < F.lit(split)), None):
+        store, totals = run_ingest(spark, data_dir, location=location, runs=runs)
+        _log_totals(totals)
+    prices = store.scan(PRICES).select(F.lit(PRICES).alias("table"), F.array(*STORED_PRICE_COLUMNS).alias("cells"))
+    return prices.union(_read_lookups(store))
+
+
 def ingest_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored price table after every run is applied in requested_at order.
 
     The row count of each stored table is reported to the log (one short line per table).
     """
     store, totals = run_ingest(spark, data_dir)
-    for row in totals.collect():
-        LOG.info("stored table %s holds %d rows", row["table"], row["Total"])
+    _log_totals(totals)
     return store.scan(PRICES)
 
 
@@ -258,7 +286,8 @@ def touched_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ====================================================================== sources
 def land_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land every document the runs need as files, in parallel, and list what landed.
+    """Land every document the runs need as files, in parallel, and list what landed: the first
+    responses, then the sheets and CSV contents that they name.
 
     The landed response tables stand in for the document service here: each needed address
     is resolved against them and written under a fresh landing folder, one folder per kind.
@@ -280,9 +309,34 @@ def land_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     ).json(path)
     back = spark.read.schema("request_id bigint, item_id string, location string, doc string, kind string").json(path)
     sizes = back.select("request_id", "item_id", "kind", F.length(F.unbase64("doc")).cast("bigint").alias("n_bytes"))
-    return locs.join(sizes, ["request_id", "item_id", "kind"], "left").select(
-        "request_id", "item_id", "kind", "location", F.col("n_bytes").isNotNull().alias("landed"), "n_bytes"
+    first = locs.join(sizes, ["request_id", "item_id", "kind"], "left")
+    columns = ["request_id", "item_id", "kind", "location", F.col("n_bytes").isNotNull().alias("landed"), "n_bytes"]
+    return first.select(*columns).unionByName(fetch_follow_up_documents(spark, data_dir).select(*columns))
+
+
+def fetch_follow_up_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land what first responses name: every sheet of a run's lookup workbook and each CSV item's content.
+
+    The landed response tables stand in for the document service. Each document is written with its
+    exact bytes; returns one row per named document with its address, size and SHA-256 (null if it
+    never landed).
+    """
+    plan = _plan(spark, data_dir)
+    landed = plan.landed
+    keys = ["request_id", "item_id", "kind", "sheet_name", "location"]
+    sheets = plan.listings.where("status = 'ok'").select("request_id", "item_id", F.explode("sheet_names").alias("sheet_name")).distinct()
+    address = F.concat(F.lit(f"{plan.cfg.service_base}/items/"), "item_id", F.lit("/workbook/worksheets/"), "sheet_name", F.lit("/usedRange/"))
+    ranges = landed.sheet_ranges.select("request_id", "item_id", "sheet_name", F.encode("body", "UTF-8").alias("document"))
+    sheets = sheets.join(ranges, ["request_id", "item_id", "sheet_name"], "left").select(
+        "request_id", "item_id", F.lit("sheet").alias("kind"), "sheet_name", address.alias("location"), "document"
+    )
+    items = plan.files.where("route = 'csv'").select("request_id", "item_id").distinct().join(rs.resolve_downloads(landed), ["request_id", "item_id"])
+    contents = landed.csv_files.select("request_id", "item_id", "download_url", F.col("content").alias("document"))
+    contents = items.join(contents, ["request_id", "item_id", "download_url"], "left").select(
+        "request_id", "item_id", F.lit("content").alias("kind"), F.lit(None).cast("string").alias("sheet_name"), F.col("download_url").alias("location"), "document"
     )
+    documents = write_table(sheets.unionByName(contents), "follow-ups")
+    return documents.select(*keys, F.octet_length("document").cast("bigint").alias("n_bytes"), F.sha2("document", 256).alias("sha256"))
 
 
 def list_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -738,7 +792,7 @@ def replace_first_exclusion(spark: SparkSession, data_dir: str, request_id: int
     """Variant refresh: delete stored exclusions equal to the batch's first row, then add the batch."""
     plan = _plan(spark, data_dir)
     ex = _distinct_lookup_rows(plan).where(F.col("target") == "exclusions")
-    run = _pick_run(plan, ex.select("request_id").distinct(), request_id)
+    run = _pick_run(plan, ex.select("request_id").distinct().join(plan.valid_runs, "request_id", "left_semi"), request_id)
     batch = ex.join(run, "request_id", "left_semi")
     first = batch.agg(F.min_by("cells", "row_idx").alias("c")).select(
         F.col("c")[0].alias("GenevaSycode"), F.col("c")[1].alias("Reason")
@@ -752,7 +806,7 @@ def replace_by_trader_lists(spark: SparkSession, data_dir: str, request_id: int
     """Variant refresh: delete stored rows whose Sycode and Trader each occur in the batch, then add it."""
     plan = _plan(spark, data_dir)
     tr = _distinct_lookup_rows(plan).where(F.col("target") == "traders")
-    run = _pick_run(plan, tr.select("request_id").distinct(), request_id)
+    run = _pick_run(plan, tr.select("request_id").distinct().join(plan.valid_runs, "request_id", "left_semi"), request_id)
     batch = tr.join(run, "request_id", "left_semi").select(F.col("cells")[0].alias("Sycode"), F.col("cells")[1].alias("Trader"))
     stored = plan.landed.trader_store.select("Sycode", "Trader")
     codes = batch.select("Sycode").distinct().withColumn("code_hit", F.lit(True))

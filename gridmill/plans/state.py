@@ -103,6 +103,8 @@ class Ingest:
         self.store.create(landed.price_store, PRICES)
         self.store.create(landed.trader_store, "traders")
         self.store.create(landed.exclusion_store, "exclusions")
+        days = ", ".join(f"{c} string" for c in LOOKUP_COLUMNS["pricing_days"])
+        self.store.create(self.spark.createDataFrame([], days), "pricing_days")
 
     def _progress(self, table: str, schema: str) -> DataFrame:
         """A progress table, or an empty frame before its first write."""
@@ -110,11 +112,11 @@ class Ingest:
             return self.spark.table(self.store.name(table))
         return self.spark.createDataFrame([], schema)
 
-    def _write_progress(self, df: DataFrame, table: str, overwrite: bool) -> None:
+    def _write_progress(self, df: DataFrame, table: str) -> None:
         if not self.store.exists(table):
             df.write.format(self.store.cfg.table_format).saveAsTable(self.store.name(table))
         else:
-            df.write.insertInto(self.store.name(table), overwrite=overwrite)
+            df.write.insertInto(self.store.name(table), overwrite=False)
 
     def pending_runs(self) -> DataFrame:
         applied = self._progress(APPLIED, APPLIED_SCHEMA).select("request_id")
@@ -146,7 +148,7 @@ class Ingest:
         plan = self.plan
         block = block.persist()
         valid = plan.valid_runs.join(block.select("request_id"), "request_id", "left_semi")
-        writers = self._progress(WRITERS, WRITERS_SCHEMA)
+        writers = winners(self._progress(WRITERS, WRITERS_SCHEMA), "unit")
 
         # Price partitions.
         touched = plan.touched_types.join(valid.select("request_id", "requested_at", "as_of"), "request_id")
@@ -173,12 +175,11 @@ class Ingest:
 
         # Record writers, then progress.
         new_writers = newer.select("unit", "request_id", "requested_at").unionByName(lbest.select("unit", "request_id", "requested_at"))
-        # The writers table is rewritten from rows read out of it, so they are pinned first.
-        merged = materialize(winners(writers.unionByName(new_writers), "unit"))
-        self._write_progress(merged, WRITERS, overwrite=True)
+        # Writers are only ever added, so a stop at any point leaves the guard of earlier blocks whole.
+        self._write_progress(materialize(new_writers), WRITERS)
         marks = block.join(plan.validation.select("request_id", "valid"), "request_id", "left")
         marks = marks.select("request_id", "requested_at", F.coalesce("valid", F.lit(False)).alias("valid"))
-        self._write_progress(marks, APPLIED, overwrite=False)
+        self._write_progress(marks, APPLIED)
         for df in (block, newer, lbest):
             df.unpersist()
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 WORK_SUBDIR = "gridmill"
 
@@ -12,14 +13,17 @@ WORK_SUBDIR = "gridmill"
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint directory, which a cluster points at shared storage.
 
-    Uses ``spark.checkpoint.dir`` (or a directory already set on the context). Only when the
-    session names none, one is set under the session's warehouse directory.
+    Uses ``spark.checkpoint.dir`` (or a directory already set on the context). A local session that
+    names none gets one under its warehouse directory; on a cluster that is an error, since tasks
+    could not read what others wrote.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if not configured and not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     if not configured:
         configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(configured)
@@ -58,10 +62,19 @@ _PREPARED: dict[tuple, tuple[tuple, DataFrame]] = {}
 MAX_PREPARED = 32
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system that Spark reads."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 def input_listing(spark: SparkSession, paths: list[str]) -> tuple:
-    """The files behind the given Parquet inputs; landed files are immutable, so a changed
-    input shows up as a changed listing. A fixed schema avoids reading file footers."""
-    return tuple(sorted(f for p in paths for f in spark.read.schema("_unused string").parquet(p).inputFiles()))
+    """A fingerprint of the files behind the given Parquet inputs: for each input, their number and a
+    hash over their paths, sizes and modification times. It changes when a file is added, removed or
+    overwritten. Executors list and hash; no file is opened."""
+    files = lambda p: spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(p)
+    mark = F.expr("bit_xor(xxhash64(path, length, modificationTime))")
+    return tuple(tuple(files(p).agg(F.count(F.lit(1)), mark).first()) for p in paths)
 
 
 def reuse_or_build(spark: SparkSession, key: tuple, paths: list[str], build, listing: tuple | None = None) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from gridmill.config import DEFAULT_CONFIG, LOOKUP_COLUMNS, STORED_PRICE_COLUMNS, IngestConfig
+from gridmill.session import path_exists
 
 PRICES = "prices"
 PARTITION_COLUMN = "Type"
@@ -34,15 +35,16 @@ def _string_literal(text: str) -> str:
 
 
 @contextmanager
-def dynamic_partition_overwrite(spark: SparkSession):
-    """Overwrite only the partitions present in the written rows, then restore the setting.
+def partition_overwrite(spark: SparkSession, mode: str):
+    """Overwrite only the partitions present in the written rows ("dynamic") or the whole table
+    ("static"), then restore the setting.
 
     A writer option alone is ignored by ``insertInto`` and would wipe every other partition,
     so the session setting is changed for the duration of the write.
     """
     key = "spark.sql.sources.partitionOverwriteMode"
     before = spark.conf.get(key, None)
-    spark.conf.set(key, "dynamic")
+    spark.conf.set(key, mode)
     try:
         yield
     finally:
@@ -76,11 +78,9 @@ class TableStore:
         """Register a table whose files a job of an earlier session left under the location
         (a new session's catalog does not know them); returns whether there was one."""
         path = f"{self.location}/{table}"
-        try:
-            found = self.spark.read.format(self.cfg.table_format).load(path)
-        except Exception:  # nothing was written there
+        if not path_exists(self.spark, f"{path}/_SUCCESS"):  # nothing there, or a write that never finished
             return False
-        schema = found.schema
+        schema = self.spark.read.format(self.cfg.table_format).load(path).schema if table not in TABLE_COLUMNS else None
         if table in TABLE_COLUMNS:
             # Known tables are all strings; inference would turn a partition value like '01'
             # into a number.
@@ -167,25 +167,27 @@ class TableStore:
             return
         # The setting must be on the session that runs the write: inside a streaming
         # micro-batch that is the batch's own session, not the one this store was built with.
-        with dynamic_partition_overwrite(self.spark), dynamic_partition_overwrite(df.sparkSession):
+        with partition_overwrite(self.spark, "dynamic"), partition_overwrite(df.sparkSession, "dynamic"):
             self._ordered(df, table).write.insertInto(self.name(table), overwrite=True)
 
     def drop_partitions(self, values: DataFrame, table: str = PRICES) -> None:
         """Remove whole partitions whose value is in ``values`` (one string column).
 
-        The remaining rows are staged next to the table and the table is rewritten from them,
-        since a table cannot be overwritten by a query that reads it. Values without a
-        partition are ignored, and ``''`` is matched like any other value.
+        Other partitions are not touched. Values without a partition are ignored, and ``''`` is
+        matched like any other value. Dropping a partition of a table that an earlier session
+        left would keep its files, so such a table is rewritten from its remaining rows.
         """
         current = self.scan(table)
         hit = values.select(F.col(values.columns[0]).alias(PARTITION_COLUMN)).distinct()
-        keep = current.join(hit, PARTITION_COLUMN, "left_anti")
-        staged = _stage(self.spark, keep, f"{self.location}/_staging-{uuid.uuid4().hex[:8]}")
-        self.full_refresh_partitioned(staged, table)
-
-    def full_refresh_partitioned(self, df: DataFrame, table: str) -> None:
-        with_static = self._ordered(df, table)
-        with_static.write.insertInto(self.name(table), overwrite=True)
+        if self.spark.catalog.getTable(self.name(table)).tableType == "EXTERNAL":
+            keep = current.join(hit, PARTITION_COLUMN, "left_anti")
+            staged = _stage(self.spark, keep, f"{self.location}/_staging-{uuid.uuid4().hex[:8]}")
+            with partition_overwrite(self.spark, "static"):
+                self._ordered(staged, table).write.insertInto(self.name(table), overwrite=True)
+            return
+        for row in current.select(PARTITION_COLUMN).distinct().join(hit, PARTITION_COLUMN, "left_semi").collect():
+            value = _string_literal(row[0]) if row[0] else "null"  # an empty value is stored as the null partition
+            self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS PARTITION ({_quote(PARTITION_COLUMN)} = {value})")
 
 
 def stage_view(df: DataFrame, name: str) -> DataFrame:

@@ -1,25 +1,29 @@
 """Structured Streaming over run requests.
 
-Run requests arrive as Parquet files in a folder. Routing is stateless (each run's manifest is
-decoded inside its row), so it streams straight into a Parquet sink, whose commit log makes
-each run's rows appear once even after a restart. Loads need the response tables, which keep
-landing after a run is requested; each micro-batch goes through ``foreachBatch``, where a run
-whose needed responses have not all landed waits in a pending table until they have (or until
-``max_wait`` of event time has passed, after which it is validated as it stands). Applying runs
-is order-guarded (see ``gridmill.plans.state``), so runs that become ready out of order, and
-micro-batches replayed after a restart, still leave the stored tables as a run-by-run replay
-would.
+Run requests arrive as Parquet files, in a single file or in a table's folder. Routing is
+stateless (each run's manifest is decoded inside its row), so it streams straight into Parquet.
+Loads need the response tables, which keep landing after a run is requested. So every micro-batch
+records the runs it has seen, and a run is handled in the first step that finds all its responses.
+A run that waits changes nothing and may wait for as long as it takes.
+
+Each step writes what it has handled into its own folder, so a step that is repeated after a stop
+replaces its own record and every run counts once. Applying runs is order-guarded (see
+``gridmill.plans.state``), so runs that become ready out of order still leave the stored tables as
+a run-by-run replay would.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmill.operators.manifest import manifest_files, with_manifest
 from gridmill.plans.runs import RUN_COLUMNS, RunPlan
 from gridmill.plans.state import Ingest
-from gridmill.session import new_work_dir
+from gridmill.session import new_work_dir, path_exists
 from gridmill.sinks.tables import PRICES, TableStore
 from gridmill.sources.landed import LandedInputs
 
@@ -29,13 +33,24 @@ RUN_SCHEMA = (
 
 
 def run_request_stream(spark: SparkSession, data_dir: str, table: str = "run_requests") -> DataFrame:
-    """The run-request table read as a file stream, one file per trigger."""
-    return (
-        spark.readStream.schema(RUN_SCHEMA)
-        .option("pathGlobFilter", f"{table}.parquet")
-        .option("maxFilesPerTrigger", 1)
-        .parquet(data_dir)
+    """The run-request table read as a file stream, one file per trigger.
+
+    The bracket makes the path a pattern: a file stream only accepts a single file that way, and a
+    table's folder matches as well.
+    """
+    path = f"{data_dir.rstrip('/')}/{table}.parque[t]"
+    return spark.readStream.schema(RUN_SCHEMA).option("maxFilesPerTrigger", 1).parquet(path)
+
+
+def _drain(stream: DataFrame, handle: Callable[[DataFrame, int], None], work_dir: str) -> None:
+    """Pass every available micro-batch to ``handle``; progress is kept in ``work_dir``."""
+    query = (
+        stream.writeStream.foreachBatch(handle)
+        .option("checkpointLocation", f"{work_dir}/_checkpoint")
+        .trigger(availableNow=True)
+        .start()
     )
+    query.awaitTermination()
 
 
 def stream_manifest_routing(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -47,6 +62,7 @@ def stream_manifest_routing(spark: SparkSession, data_dir: str, work_dir: str |
     """
     work_dir = work_dir or new_work_dir(spark, "routing")
     out = f"{work_dir}/routed"
+    schema = "request_id bigint, file_name string, item_id string, pos int, route string, batch bigint"
 
     def route(batch: DataFrame, batch_id: int) -> None:
         files = manifest_files(with_manifest(batch.select(*RUN_COLUMNS)))
@@ -54,117 +70,88 @@ def stream_manifest_routing(spark: SparkSession, data_dir: str, work_dir: str |
             f"{out}/batch={batch_id}"
         )
 
-    query = (
-        run_request_stream(spark, data_dir)
-        .writeStream.foreachBatch(route)
-        .option("checkpointLocation", f"{work_dir}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    schema = "request_id bigint, file_name string, item_id string, pos int, route string, batch bigint"
+    _drain(run_request_stream(spark, data_dir), route, work_dir)
+    if not path_exists(spark, out):
+        return spark.createDataFrame([], schema).drop("batch")
     return spark.read.schema(schema).parquet(out).drop("batch")
 
 
 class RunStream:
-    """Micro-batch driver: keeps runs pending until their responses land, then hands them on.
+    """Hands each run on once, in the first step in which all its responses have landed.
 
-    Pending runs are stored per micro-batch (``pending/batch=<id>``); a batch reads the latest
-    earlier version, so a replayed batch after a restart sees the same pending runs again.
+    ``seen/step=<name>`` holds the runs that a step brought, ``done/step=<name>`` what it handled:
+    rows with a request_id and the columns of ``done_schema``. A run is waiting if no other step
+    has handled it.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, work_dir: str, max_wait: str = "1 day"):
+    def __init__(self, spark: SparkSession, data_dir: str, work_dir: str, done_schema: str = "request_id bigint"):
         self.spark = spark
         self.data_dir = data_dir
-        self.max_wait = max_wait
-        self.pending_root = f"{work_dir}/pending"
-
-    def _pending_before(self, batch_id: int) -> DataFrame:
-        schema = RUN_SCHEMA + ", batch bigint"
-        try:
-            versions = self.spark.read.schema(schema).parquet(self.pending_root)
-        except Exception:  # no pending runs written yet
-            return self.spark.createDataFrame([], RUN_SCHEMA)
-        earlier = versions.where(F.col("batch") < batch_id)
-        latest = earlier.agg(F.max("batch").alias("batch"))
-        return earlier.join(latest, "batch", "left_semi").drop("batch")
-
-    def ready_runs(self, batch: DataFrame, batch_id: int, final: bool = False) -> tuple[RunPlan, DataFrame]:
-        """A plan over this micro-batch's runs plus earlier pending runs, and the runs that are
-        ready (request_id, requested_at); the rest stay pending. Call ``release`` on the plan
-        when done with it."""
-        runs = batch.select(*RUN_COLUMNS).unionByName(self._pending_before(batch_id)).dropDuplicates(["request_id"])
-        runs = runs.checkpoint(eager=True)
+        self.work_dir = work_dir
+        self.done_schema = done_schema
+
+    def _steps(self, kind: str, schema: str) -> DataFrame:
+        path = f"{self.work_dir}/{kind}"
+        if not path_exists(self.spark, path):
+            return self.spark.createDataFrame([], f"{schema}, step string")
+        return self.spark.read.schema(f"{schema}, step string").parquet(path)
+
+    @property
+    def done(self) -> DataFrame:
+        """Everything handled so far."""
+        return self._steps("done", self.done_schema).drop("step")
+
+    def step(self, name: str, batch: DataFrame | None, handle: Callable[[RunPlan, DataFrame], DataFrame]) -> None:
+        """Take in the runs of ``batch`` and call ``handle(plan, ready)`` for all runs that are ready.
+
+        ``ready`` has request_id and requested_at; ``handle`` returns the rows to record, at least
+        one for each ready run.
+        """
+        if batch is not None:
+            batch.select(*RUN_COLUMNS).write.mode("overwrite").parquet(f"{self.work_dir}/seen/step={name}")
+        handled = self._steps("done", self.done_schema).where(F.col("step") != name).select("request_id")
+        seen = self._steps("seen", RUN_SCHEMA).select(*RUN_COLUMNS).dropDuplicates(["request_id"])
+        runs = seen.join(handled, "request_id", "left_anti").checkpoint(eager=True)
         plan = RunPlan(LandedInputs(self.spark, self.data_dir, runs=runs))
-        missing = plan.validation.where(F.array_contains("reasons", "missing_response")).select("request_id")
-        newest = runs.agg(F.max("requested_at").alias("newest")).withColumn("k", F.lit(1))
-        waiting = (
-            runs.join(missing, "request_id", "left_semi")
-            .withColumn("k", F.lit(1))
-            .join(F.broadcast(newest), "k")
-            .where(F.col("requested_at") + F.expr(f"INTERVAL {self.max_wait}") > F.col("newest"))
-            .select(*RUN_COLUMNS)
-        )
-        if final:
-            waiting = waiting.where(F.lit(False))
-        waiting.write.mode("overwrite").parquet(f"{self.pending_root}/batch={batch_id}")
-        still = self.spark.read.schema(RUN_SCHEMA).parquet(f"{self.pending_root}/batch={batch_id}")
-        ready = runs.join(still, "request_id", "left_anti").select("request_id", "requested_at")
-        return plan, ready
-
+        late = plan.validation.where(F.array_contains("reasons", "missing_response")).select("request_id")
+        ready = runs.join(late, "request_id", "left_anti").select("request_id", "requested_at")
+        handle(plan, ready).write.mode("overwrite").parquet(f"{self.work_dir}/done/step={name}")
+        plan.release()
 
-# Batch id of the flush after the stream has drained: larger than any micro-batch id.
-FINAL_BATCH = 1 << 40
+    def drain(self, handle: Callable[[RunPlan, DataFrame], DataFrame]) -> None:
+        """Handle all available run requests, then look once more at the runs that still wait."""
+        _drain(run_request_stream(self.spark, self.data_dir), lambda batch, i: self.step(f"batch-{i}", batch, handle), self.work_dir)
+        self.step(f"again-{uuid.uuid4().hex[:12]}", None, handle)
 
 
 def stream_run_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Apply runs to the stored tables as they arrive; returns the price table at the end."""
+    """Apply runs to the stored tables as they arrive; returns the price table at the end.
+
+    Called again with the same ``work_dir``, it goes on with new run requests and with runs whose
+    responses have landed since.
+    """
     work_dir = work_dir or new_work_dir(spark, "stream-ingest")
     store = TableStore(spark, f"{work_dir}/tables")
-    seed = Ingest(RunPlan(LandedInputs(spark, data_dir)), store)
-    seed.seed()
-    driver = RunStream(spark, data_dir, work_dir)
+    Ingest(RunPlan(LandedInputs(spark, data_dir)), store).seed()
 
-    def apply(batch: DataFrame, batch_id: int, final: bool = False) -> None:
-        plan, ready = driver.ready_runs(batch, batch_id, final)
+    def apply(plan: RunPlan, ready: DataFrame) -> DataFrame:
         Ingest(plan, store).apply_block(ready)
-        plan.release()
+        return ready.select("request_id")
 
-    query = (
-        run_request_stream(spark, data_dir)
-        .writeStream.foreachBatch(lambda b, i: apply(b, i))
-        .option("checkpointLocation", f"{work_dir}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    # End of the available input: runs still waiting are validated as they stand.
-    apply(spark.createDataFrame([], RUN_SCHEMA), FINAL_BATCH, final=True)
+    RunStream(spark, data_dir, work_dir).drain(apply)
     return store.scan(PRICES)
 
 
 def stream_price_counts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Running counts of clean price rows per Type (rows and contributing runs) over the stream."""
     work_dir = work_dir or new_work_dir(spark, "stream-counts")
-    driver = RunStream(spark, data_dir, work_dir)
-    ledger = f"{work_dir}/ledger"
-
-    def count(batch: DataFrame, batch_id: int, final: bool = False) -> None:
-        plan, ready = driver.ready_runs(batch, batch_id, final)
-        rows = plan.clean_price_rows.join(ready.select("request_id"), "request_id", "left_semi")
-        per_run = rows.groupBy("Type", "request_id").agg(F.count(F.lit(1)).alias("n"))
-        # One folder per micro-batch: a replayed batch overwrites its own counts.
-        per_run.write.mode("overwrite").parquet(f"{ledger}/batch={batch_id}")
-        plan.release()
+    stream = RunStream(spark, data_dir, work_dir, "request_id bigint, Type string, n bigint")
 
-    query = (
-        run_request_stream(spark, data_dir)
-        .writeStream.foreachBatch(lambda b, i: count(b, i))
-        .option("checkpointLocation", f"{work_dir}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    count(spark.createDataFrame([], RUN_SCHEMA), FINAL_BATCH, final=True)
-    counts = spark.read.schema("Type string, request_id bigint, n bigint, batch bigint").parquet(ledger)
+    def count(plan: RunPlan, ready: DataFrame) -> DataFrame:
+        per_run = plan.clean_price_rows.groupBy("request_id", "Type").agg(F.count(F.lit(1)).alias("n"))
+        # A run without price rows leaves one row without a count.
+        return ready.select("request_id").join(per_run, "request_id", "left")
+
+    stream.drain(count)
+    counts = stream.done.where("n is not null")
     return counts.groupBy("Type").agg(F.sum("n").cast("bigint").alias("n_rows"), F.count_distinct("request_id").alias("n_runs"))
