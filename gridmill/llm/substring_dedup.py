@@ -156,13 +156,13 @@ class _Part:
         return pa.table([self.ids, *numbers, pa.array(digest)], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
 
-def _shared_anchors(table: pa.Table) -> pa.Table:
+def _shared_anchors(table: pa.Table, hot: int) -> pa.Table:
     """For each part's anchors: 0 if one document has it, 1 if several have, 2 if very many have."""
     bodies = [unpack(b) for b in table.column("body")]
     keys = np.concatenate([from_planes(k) for k, _ in bodies])
     _, of = np.unique(keys, return_inverse=True)
     total = np.bincount(of, np.concatenate([n for _, n in bodies]))[of]
-    flags = np.split((total > 1).astype(np.uint8) + (total > HOT), np.cumsum([len(n) for _, n in bodies])[:-1])
+    flags = np.split((total > 1).astype(np.uint8) + (total > hot), np.cumsum([len(n) for _, n in bodies])[:-1])
     return to_table([(s.as_py(), number(table.column("target")), pack(f)) for s, f in zip(table.column("source"), flags)])
 
 
@@ -214,13 +214,15 @@ def _compare(table: pa.Table) -> pa.Table:
     return to_table([(s.as_py(), number(table.column("target")), pack(b)) for s, b in zip(table.column("source"), parts)])
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, hot: int = HOT) -> DataFrame:
     """Remove every byte that lies in a 50-byte string which also starts in a document with a smaller doc_id.
 
     Returns doc_id, n_bytes, n_removed, n_spans (maximal removed runs) and kept_sha256 (of the
     remaining bytes, joined) for every row. Strings are compared in the input, not in what is left,
     and never reach over the end of a document. Null text counts as empty; rows that repeat a doc_id
     don't remove bytes from each other. Rows must have a doc_id; those without are left out.
+
+    ``hot``: the segments of an anchor that more documents have are dealt over several tasks.
     """
     dealt, parts = deal(docs.where("doc_id is not null"), "text")
     groups = dealt.groupBy("part")
@@ -231,6 +233,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     def ask(table: pa.Table) -> pa.Table:
         return _Part(table, parts).anchors(number(table.column("part")))
 
+    def shared_anchors(table: pa.Table) -> pa.Table:
+        return _shared_anchors(table, hot)
+
     def send(table: pa.Table, told: pa.Table) -> pa.Table:
         if not len(table):
             return to_table([])
@@ -243,7 +248,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         part.select(answers(told, 1))
         return part.result(answers(told, 2))
 
-    shared = groups.applyInArrow(ask, MESSAGE).groupBy("target").applyInArrow(_shared_anchors, MESSAGE).selectExpr("*", "1 as kind")
+    shared = groups.applyInArrow(ask, MESSAGE).groupBy("target").applyInArrow(shared_anchors, MESSAGE).selectExpr("*", "1 as kind")
     sent = groups.cogroup(shared.groupBy("target")).applyInArrow(send, MESSAGE)
     compared = sent.groupBy("target").applyInArrow(_compare, MESSAGE).selectExpr("*", "2 as kind")
     kind = docs.schema["doc_id"].dataType.simpleString()
