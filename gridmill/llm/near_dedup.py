@@ -3,8 +3,8 @@
 A document is its runs of five words, each labelled with how often it has occurred before. Each
 sketch takes the two smallest labelled runs under one hash function and keeps the order in which
 they stand in the text, so documents agree on it only if they share content in the same order.
-Documents that agree on a sketch are compared with the best connected one among them by banded
-alignment; links between documents then form groups.
+Documents that agree on a sketch are compared by banded alignment with two of them: the best connected
+one and one drawn anew for each sketch. Links between documents then form groups.
 """
 
 from __future__ import annotations
@@ -172,7 +172,10 @@ def near_duplicate_groups(docs: DataFrame, least: float = 0.8) -> DataFrame:
     # The document that meets most others is likely to lie in the middle of its group.
     degree = members.groupBy("doc_id").agg(F.sum("n").alias("degree"))
     ranked = members.join(degree, "doc_id").select("key", "doc_id", F.struct("degree", -F.col("doc_id")).alias("rank"))
-    leaders = write_table(ranked.groupBy("key").agg((-F.max("rank")["col2"]).alias("leader")), "leaders")
+    # It misses links between two others, so each key also draws one: alike documents share many keys.
+    best, drawn = -F.max("rank")["col2"], F.min_by("doc_id", F.xxhash64("key", "doc_id"))
+    leaders = ranked.groupBy("key").agg(F.array_distinct(F.array(best, drawn)).alias("leaders"))
+    leaders = write_table(leaders.select("key", F.explode("leaders").alias("leader")), "leaders")
     pairs = members.join(leaders, "key").where("doc_id != leader").select(F.col("doc_id").alias("a"), F.col("leader").alias("b")).distinct()
     alike = _verified(pairs, docs.dropDuplicates(["doc_id"]), least)
     copies = sketched.join(same, "whole").where("doc_id != first_id").select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
