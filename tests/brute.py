@@ -67,8 +67,34 @@ def clean(rows, width):
     return kept
 
 
+def sheets(data_dir, key):
+    """(request_id, item_id, sheet_name) -> grid of text cells, for every readable sheet; key is values or text."""
+    docs = {(r["request_id"], r["item_id"], r["sheet_name"]): _json(r["body"] or "null") for r in table(data_dir, "sheet_ranges")}
+    return {k: [[cell(c) for c in row] for row in doc[key]] for k, doc in docs.items() if _grid_ok(doc, key)}
+
+
+def documents(data_dir):
+    """(request_id, item_id) -> content and its text (None if it is not UTF-8), for every CSV document."""
+    out = {}
+    for r in table(data_dir, "csv_files"):
+        try:
+            out[r["request_id"], r["item_id"]] = r["content"], r["content"].decode("utf-8")
+        except UnicodeDecodeError:
+            out[r["request_id"], r["item_id"]] = r["content"], None
+    return out
+
+
+def records(text):
+    return [r if r else [""] for r in csv.reader(io.StringIO(text, newline=""), strict=False)]
+
+
 def price_file_rows(data_dir):
     """(request_id, file_name) -> kept rows, for every readable price file of every run."""
+    return {k: clean(grid[1 if rte == "workbook" else 4 :], NINE) for k, (rte, grid, _) in price_grids(data_dir).items()}
+
+
+def price_grids(data_dir):
+    """(request_id, file_name) -> route, all rows and sheet width, for every readable price file of every run."""
     ranges = {(r["request_id"], r["item_id"], r["sheet_name"]): r["body"] for r in table(data_dir, "sheet_ranges")}
     meta = {(r["request_id"], r["item_id"]): r["body"] for r in table(data_dir, "item_metadata")}
     docs = {(r["request_id"], r["item_id"]): r for r in table(data_dir, "csv_files")}
@@ -84,8 +110,8 @@ def price_file_rows(data_dir):
                 doc = _json(body)
                 if not _grid_ok(doc, "values"):
                     continue
-                rows = [[cell(c) for c in r] for r in doc["values"][1:]]
-                out[(rid, name)] = clean(rows, NINE)
+                rows = [[cell(c) for c in r] for r in doc["values"]]
+                out[(rid, name)] = "workbook", rows, int(doc["columnCount"])
             elif f["route"] == "csv":
                 m = meta.get((rid, f["item_id"]))
                 d = docs.get((rid, f["item_id"]))
@@ -101,8 +127,7 @@ def price_file_rows(data_dir):
                     text = d["content"].decode("utf-8")
                 except UnicodeDecodeError:
                     continue
-                recs = [r if r else [""] for r in csv.reader(io.StringIO(text, newline=""), strict=False)]
-                out[(rid, name)] = clean(recs[4:], NINE)
+                out[(rid, name)] = "csv", records(text), None
     return out
 
 
@@ -249,6 +274,11 @@ def validation(data_dir):
 
 def lookup_batches(data_dir):
     """(request_id, target) -> distinct clean rows in sheet order, for every run's first lookup file."""
+    return {k: clean(rows, 3 if k[1] == "pricing_days" else 2) for k, rows in lookup_rows(data_dir).items()}
+
+
+def lookup_rows(data_dir):
+    """(request_id, target) -> all rows below the header, for every run's first lookup file."""
     ranges = {(r["request_id"], r["item_id"], r["sheet_name"]): r["body"] for r in table(data_dir, "sheet_ranges")}
     listings = {(r["request_id"], r["item_id"]): r["body"] for r in table(data_dir, "sheet_listings")}
     out = {}
@@ -271,6 +301,5 @@ def lookup_batches(data_dir):
             key = "text" if target == "pricing_days" else "values"
             if not _grid_ok(rdoc, key):
                 continue
-            width = 3 if target == "pricing_days" else 2
-            out[(rid, target)] = clean([[cell(c) for c in r] for r in rdoc[key][1:]], width)
+            out[(rid, target)] = [[cell(c) for c in r] for r in rdoc[key][1:]]
     return out
