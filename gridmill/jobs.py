@@ -387,9 +387,9 @@ def late_landings(spark: SparkSession, data_dir: str, lag_seconds: int = 3600) -
 def invalid_utf8_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed CSV documents that are not valid UTF-8, with their manifest file name."""
     landed = LandedInputs(spark, data_dir)
-    docs = landed.csv_files.where(~F.is_valid_utf8(F.col("content").cast("string"))).select(
+    docs = landed.table("csv_files").where(~F.is_valid_utf8(F.col("content").cast("string"))).select(
         "request_id", "item_id", F.length("content").cast("bigint").alias("n_bytes")
-    )
+    ).dropDuplicates(["request_id", "item_id"])
     names = RunPlan(landed).files.groupBy("request_id", "item_id").agg(F.min("file_name").alias("file_name"))
     return docs.join(names, ["request_id", "item_id"], "left").select("request_id", "item_id", "file_name", "n_bytes")
 

@@ -14,7 +14,7 @@ from gridmill.functions.csv_text import csv_records
 from gridmill.operators.grid import explode_grid
 from gridmill.plans.runs import LISTING_SCHEMA, metadata_schema
 from gridmill.session import new_work_dir, reuse_or_build
-from gridmill.sources.landed import LandedInputs
+from gridmill.sources.landed import RESPONSE_KEYS, LandedInputs
 from gridmill.sources.landing import land_json_lines, read_landed_ranges
 
 ERROR_SCHEMA = "struct<error:struct<code:string>>"
@@ -87,22 +87,14 @@ def skip_preamble(landed: LandedInputs, n: int = 3) -> DataFrame:
 def error_responses(landed: LandedInputs) -> DataFrame:
     """Responses whose body is an error object: source, request_id, item_id, sheet_name, code."""
 
-    def errors(df: DataFrame, source: str, sheet: bool) -> DataFrame:
-        e = df.select(
-            "request_id",
-            "item_id",
-            (F.col("sheet_name") if sheet else F.lit(None).cast("string")).alias("sheet_name"),
-            F.from_json("body", ERROR_SCHEMA).alias("d"),
-        )
-        return e.where(F.col("d.error").isNotNull()).select(
-            F.lit(source).alias("source"), "request_id", "item_id", "sheet_name", F.col("d.error.code").alias("code")
-        )
+    def errors(name: str, source: str) -> DataFrame:
+        sheet = F.col("sheet_name") if "sheet_name" in RESPONSE_KEYS[name] else F.lit(None).cast("string")
+        e = landed.table(name).select("request_id", "item_id", sheet.alias("sheet_name"), F.from_json("body", ERROR_SCHEMA).alias("d"))
+        # Copies are removed from the few errors, not from all bodies.
+        found = e.where(F.col("d.error").isNotNull()).dropDuplicates(["request_id", "item_id", "sheet_name"])
+        return found.select(F.lit(source).alias("source"), "request_id", "item_id", "sheet_name", F.col("d.error.code").alias("code"))
 
-    return (
-        errors(landed.item_metadata, "metadata", False)
-        .unionByName(errors(landed.sheet_listings, "listing", False))
-        .unionByName(errors(landed.sheet_ranges, "range", True))
-    )
+    return errors("item_metadata", "metadata").unionByName(errors("sheet_listings", "listing")).unionByName(errors("sheet_ranges", "range"))
 
 
 def late_landings(landed: LandedInputs, lag_seconds: int = 3600) -> DataFrame:

@@ -205,41 +205,22 @@ class RunPlan:
         ).select("request_id", "file_name", "item_id", "t.target", "t.sheet_pos", "t.sheet_name")
 
     # ------------------------------------------------------------------ used ranges
-    @cached_property
-    def needed_ranges(self) -> DataFrame:
-        """Every used range the runs need: price sheets of workbooks and dispatched lookup sheets."""
-        wb = self.files.where(F.col("route") == "workbook").select(
-            "request_id", "item_id", F.lit(self.cfg.price_sheet).alias("sheet_name")
-        )
-        lk = self.lookup_sheet_requests.select("request_id", "item_id", "sheet_name")
-        return wb.unionByName(lk).distinct()
-
-    @cached_property
-    def landed_ranges(self) -> DataFrame:
-        """The needed used ranges, landed once as JSON lines and read back by Spark's JSON reader.
+    def _range_grid(self, requests: DataFrame, text: Column) -> DataFrame:
+        """The requested sheets with their landed range's grid and its status.
 
-        Returns request_id, item_id, sheet_name and the parsed body ``b`` (NULL if unreadable).
+        Bodies are landed once as JSON lines and read back by Spark's JSON reader. Each line carries
+        the columns of its request, so the parsed grids are not joined again.
         """
         keys = ["request_id", "item_id", "sheet_name"]
-        # Copies collapse first (partially aggregated before the shuffle), so a response landed
-        # many times never reaches the join as a hot key.
-        bodies = (
-            self.landed.table("sheet_ranges")
-            .select(*keys, "body")
-            .dropDuplicates(keys)
-            .join(self.needed_ranges, keys, "left_semi")
-        )
+        # Only needed bodies are shuffled if the requests are few; all three steps share one partitioning.
+        bodies = self.landed.table("sheet_ranges").select(*keys, "body").join(requests.select(*keys), keys, "left_semi").dropDuplicates(keys)
+        lines = requests.join(bodies, keys, "left").withColumn("landed", F.col("body").isNotNull())
+        request = lines.drop("body")
         path = new_work_dir(self.spark, "ranges")
-        land_json_lines(bodies, keys, "body", path)
-        return read_landed_ranges(self.spark, path)
-
-    def _range_grid(self, df: DataFrame, text: Column) -> DataFrame:
-        """Attach the landed range (by request_id, item_id, sheet_name) and its grid status."""
-        keys = ["request_id", "item_id", "sheet_name"]
-        r = self.landed_ranges.withColumn("landed", F.lit(True))
-        j = df.join(r, keys, "left")
+        land_json_lines(lines.withColumn("body", F.coalesce("body", F.lit("null"))), request.columns, "body", path)
+        j = read_landed_ranges(self.spark, path, request.schema.simpleString())
         grid = F.when(text, F.col("b.text")).otherwise(F.col("b.values"))
-        present = F.col("landed").isNotNull()
+        present = F.col("landed")
         unreadable = present & (F.col("b").isNull() | F.col("b.error").isNotNull() | grid.isNull())
         width = F.coalesce(F.col("b.columnCount"), F.aggregate(grid, F.lit(0), lambda acc, r: F.greatest(acc, F.size(r))))
         return j.withColumn("missing", ~present).withColumn("error", unreadable).withColumn(

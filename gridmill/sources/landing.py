@@ -13,10 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-RANGE_BODY_SCHEMA = (
-    "k struct<request_id:bigint,item_id:string,sheet_name:string>,"
-    "b struct<columnCount:int,values:array<array<string>>,text:array<array<string>>,error:struct<code:string>>"
-)
+KEY_SCHEMA = "struct<request_id:bigint,item_id:string,sheet_name:string>"
+RANGE_BODY_SCHEMA = "struct<columnCount:int,values:array<array<string>>,text:array<array<string>>,error:struct<code:string>>"
 
 
 def land_json_lines(bodies: DataFrame, key_cols: list[str], body_col: str, path: str) -> None:
@@ -36,24 +34,21 @@ def land_json_lines(bodies: DataFrame, key_cols: list[str], body_col: str, path:
     bodies.select(line.alias("value")).write.mode("errorifexists").text(path)
 
 
-# The key prefix exactly as ``to_json`` writes it, to recover keys of lines whose body is not
-# valid JSON (the reader returns no fields for such a line).
-_KEY_PREFIX = (
-    r'^\{"k":(\{"request_id":-?[0-9]+,"item_id":"(?:[^"\\]|\\.)*+","sheet_name":"(?:[^"\\]|\\.)*+"\}),"b":'
-)
-_KEY_SCHEMA = "struct<request_id:bigint,item_id:string,sheet_name:string>"
+# The keys (a flat object of strings, numbers and booleans) of a line whose body is not valid JSON;
+# the reader returns no fields for such a line.
+_KEY_PREFIX = r'^\{"k":(\{(?:"(?:[^"\\]|\\.)*+"|[^"{}]++)*+\}),"b":'
 
 
-def read_landed_ranges(spark: SparkSession, path: str) -> DataFrame:
-    """Landed used-range documents: request_id, item_id, sheet_name and the parsed body ``b``.
+def read_landed_ranges(spark: SparkSession, path: str, key_schema: str = KEY_SCHEMA) -> DataFrame:
+    """Landed used-range documents: their key columns and the parsed body ``b``.
 
-    A line whose body is not valid JSON keeps its key and gets a NULL ``b``.
+    A line whose body is not valid JSON keeps its keys and gets a NULL ``b``.
     """
-    schema = RANGE_BODY_SCHEMA + ",_corrupt string"
+    schema = f"k {key_schema}, b {RANGE_BODY_SCHEMA}, _corrupt string"
     df = spark.read.schema(schema).option("columnNameOfCorruptRecord", "_corrupt").json(path)
     key = F.when(
         F.col("_corrupt").isNull(), F.col("k")
-    ).otherwise(F.from_json(F.regexp_extract("_corrupt", _KEY_PREFIX, 1), _KEY_SCHEMA))
+    ).otherwise(F.from_json(F.regexp_extract("_corrupt", _KEY_PREFIX, 1), key_schema))
     return df.select(
         key.alias("k"), F.when(F.col("_corrupt").isNull(), F.col("b")).alias("b")
-    ).where(F.col("k").isNotNull()).select("k.request_id", "k.item_id", "k.sheet_name", "b")
+    ).where(F.col("k").isNotNull()).select("k.*", "b")
