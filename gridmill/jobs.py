@@ -23,6 +23,7 @@ from gridmill.plans.runs import RunPlan, order_key
 from gridmill.plans.state import FinalState, Ingest
 from gridmill.session import materialize, new_work_dir, write_table
 from gridmill.sinks.tables import PRICES, TableStore
+from gridmill.sinks.versions import VersionedStore
 from gridmill.sources.landed import LandedInputs
 
 LOG = logging.getLogger("gridmill")
@@ -39,7 +40,7 @@ def _store(spark: SparkSession, label: str) -> TableStore:
 # ====================================================================== whole ingest
 def run_ingest(
     spark: SparkSession, data_dir: str, block_unit: str | None = None, location: str | None = None, runs: DataFrame | None = None
-) -> tuple[TableStore, DataFrame]:
+) -> tuple[VersionedStore, DataFrame]:
     """Apply runs in order to the stored tables; returns the store and its row counts.
 
     ``location`` is the store's folder. If an earlier call left tables there, they are continued with
@@ -47,7 +48,7 @@ def run_ingest(
     stored input tables. ``runs`` limits the call to some of the run requests.
     """
     plan = RunPlan(LandedInputs(spark, data_dir, runs=runs))
-    store = TableStore(spark, location) if location else _store(spark, "ingest")
+    store = VersionedStore(spark, location or new_work_dir(spark, "ingest"))
     job = Ingest(plan, store)
     job.seed()
     job.apply(block_unit=block_unit)
@@ -90,7 +91,7 @@ def rerun_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The restarted job reads the progress table and applies only the runs not yet applied.
     """
-    store = _store(spark, "rerun")
+    store = VersionedStore(spark, new_work_dir(spark, "rerun"))
     first = Ingest(_plan(spark, data_dir), store)
     first.seed()
     first.apply(block_unit="month", max_blocks=1)
@@ -113,12 +114,12 @@ def quarantine_failed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     out = bad.join(n_files, "request_id", "left").select(
         "request_id", "desk", "business_date", "reasons", F.coalesce("n_files", F.lit(0)).alias("n_files")
     )
-    store = _store(spark, "quarantine")
-    out.write.format(store.cfg.table_format).saveAsTable(store.name("quarantine"))
+    store = VersionedStore(spark, new_work_dir(spark, "quarantine"))
     job = Ingest(plan, store)
     job.seed()
     job.apply()
-    return spark.table(store.name("quarantine"))
+    store.commit({"quarantine": out})
+    return store.scan("quarantine")
 
 
 def rebuild_lookup_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -676,7 +677,7 @@ def _lookup_table_rows(rows: DataFrame, target: str) -> DataFrame:
     return t.select(*[F.col("cells")[i].alias(c) for i, c in enumerate(cols)])
 
 
-def _read_lookups(store: TableStore) -> DataFrame:
+def _read_lookups(store: TableStore | VersionedStore) -> DataFrame:
     parts = [
         store.scan(t).select(F.lit(t).alias("target"), F.array(*cols).alias("cells"))
         for t, cols in LOOKUP_COLUMNS.items()

@@ -4,13 +4,12 @@ Replaying runs one by one is "last writer wins" per stored unit: a ``Type`` part
 price table ends up holding the rows of the last valid run (in requested_at order, ties by
 request_id) that loads that Type, and the three lookup tables hold the rows of the last valid
 run with a lookup file. Invalid runs change nothing. So a whole block of runs collapses into
-one dynamic partition overwrite of the price table and one full refresh of each lookup table,
-and the result equals a run-by-run replay.
+one new version of the stored tables, and the result equals a run-by-run replay.
 
-Every write is guarded by the order of the run that last wrote the unit (a small ``writers``
+Every change is guarded by the order of the run that last wrote the unit (a small ``writers``
 table), so applying a run again, or applying an older run after a newer one, changes nothing.
 That makes restarts and streams of runs (which may become ready out of order) safe: a block
-that was cut short is simply applied again.
+that was cut short has changed nothing and is applied again.
 """
 
 from __future__ import annotations
@@ -22,8 +21,7 @@ from pyspark.sql import functions as F
 
 from gridmill.config import LOOKUP_COLUMNS, STORED_PRICE_COLUMNS
 from gridmill.plans.runs import RunPlan
-from gridmill.session import materialize
-from gridmill.sinks.tables import PRICES, TableStore
+from gridmill.sinks.versions import PRICES, VersionedStore
 
 WRITERS = "writers"  # unit ('price:<Type>' or 'lookup'), request_id, requested_at
 APPLIED = "applied_runs"  # request_id, requested_at, valid: progress of the run-by-run ingest
@@ -84,42 +82,39 @@ class FinalState:
 
 
 class Ingest:
-    """Run-by-run ingest into a ``TableStore``, resumable after a stop.
+    """Run-by-run ingest into a ``VersionedStore``, resumable after a stop.
 
     ``seed`` copies the stored tables as they were before these runs. ``apply`` takes the runs
     not yet applied in order, in blocks of one ``block_unit`` of requested_at time ('day',
-    'week', 'month', 'year'; all pending runs at once by default), and for each block validates
-    every input, refreshes the lookup tables, replaces the loaded Type partitions and records
-    the block's runs as applied.
+    'week', 'month', 'year'; all pending runs at once by default). For each block it validates
+    every input and then changes the lookup tables, the loaded Types of the price table and the
+    record of applied runs in one step.
     """
 
-    def __init__(self, plan: RunPlan, store: TableStore):
+    def __init__(self, plan: RunPlan, store: VersionedStore):
         self.plan = plan
         self.store = store
         self.spark = plan.spark
 
     def seed(self) -> None:
+        """Fill a new store; one that has tables stays as it is."""
+        if self.store.exists(PRICES):
+            return
         landed = self.plan.landed
-        self.store.create(landed.price_store, PRICES)
-        self.store.create(landed.trader_store, "traders")
-        self.store.create(landed.exclusion_store, "exclusions")
         days = ", ".join(f"{c} string" for c in LOOKUP_COLUMNS["pricing_days"])
-        self.store.create(self.spark.createDataFrame([], days), "pricing_days")
-
-    def _progress(self, table: str, schema: str) -> DataFrame:
-        """A progress table, or an empty frame before its first write."""
-        if self.store.exists(table):
-            return self.spark.table(self.store.name(table))
-        return self.spark.createDataFrame([], schema)
-
-    def _write_progress(self, df: DataFrame, table: str) -> None:
-        if not self.store.exists(table):
-            df.write.format(self.store.cfg.table_format).saveAsTable(self.store.name(table))
-        else:
-            df.write.insertInto(self.store.name(table), overwrite=False)
+        self.store.commit(
+            {
+                PRICES: landed.price_store,
+                "traders": landed.trader_store,
+                "exclusions": landed.exclusion_store,
+                "pricing_days": self.spark.createDataFrame([], days),
+                WRITERS: self.spark.createDataFrame([], WRITERS_SCHEMA),
+                APPLIED: self.spark.createDataFrame([], APPLIED_SCHEMA),
+            }
+        )
 
     def pending_runs(self) -> DataFrame:
-        applied = self._progress(APPLIED, APPLIED_SCHEMA).select("request_id")
+        applied = self.store.scan(APPLIED).select("request_id")
         return self.plan.landed.runs.select("request_id", "requested_at").join(applied, "request_id", "left_anti")
 
     def apply(self, block_unit: str | None = None, max_blocks: int | None = None) -> int:
@@ -143,24 +138,25 @@ class Ingest:
         return done
 
     def apply_block(self, block: DataFrame) -> None:
-        """Apply one block of runs: write only units whose last writer in the block is newer than
-        the unit's recorded writer, then record the block as applied."""
+        """Apply one block of runs: change only units whose last writer in the block is newer than
+        the unit's recorded writer, and record the block as applied."""
         plan = self.plan
         block = block.persist()
         valid = plan.valid_runs.join(block.select("request_id"), "request_id", "left_semi")
-        writers = winners(self._progress(WRITERS, WRITERS_SCHEMA), "unit")
+        writers = self.store.scan(WRITERS)
+        replaced = {}
 
-        # Price partitions.
+        # Types of the price table.
         touched = plan.touched_types.join(valid.select("request_id", "requested_at", "as_of"), "request_id")
         cand = touched.withColumn("unit", F.concat(F.lit(PRICE_UNIT_PREFIX), F.col("type")))
         best = winners(cand.select("unit", "request_id", "requested_at", "type", "from_csv"), "unit")
         newer = _newer_than_recorded(best, writers).persist()
-        route = F.when(F.col("from_csv"), F.lit("csv")).otherwise(F.lit("workbook"))
-        rows = plan.clean_price_rows.join(
-            newer.select("request_id", F.col("type").alias("Type"), route.alias("route")), ["request_id", "Type", "route"], "left_semi"
-        )
-        # A dynamic overwrite with no rows changes nothing, so no emptiness check is needed.
-        self.store.replace_partitions(rows.select(*STORED_PRICE_COLUMNS), PRICES)
+        if newer.take(1):
+            route = F.when(F.col("from_csv"), F.lit("csv")).otherwise(F.lit("workbook"))
+            rows = plan.clean_price_rows.join(
+                newer.select("request_id", F.col("type").alias("Type"), route.alias("route")), ["request_id", "Type", "route"], "left_semi"
+            )
+            replaced[PRICES] = rows  # a valid run has rows for every Type that it loads
 
         # Lookup tables.
         lk = plan.lookup_runs.join(block.select("request_id"), "request_id", "left_semi").withColumn("unit", F.lit(LOOKUP_UNIT))
@@ -170,16 +166,14 @@ class Ingest:
             batches = plan.lookup_batches.join(lbest.select("request_id"), "request_id", "left_semi")
             for target, cols in LOOKUP_COLUMNS.items():
                 rows_t = batches.where(F.col("target") == target).select(F.explode("rows").alias("cells"))
-                rows_t = rows_t.select(*[F.col("cells")[i].alias(c) for i, c in enumerate(cols)])
-                self.store.full_refresh(rows_t, target)
+                replaced[target] = rows_t.select(*[F.col("cells")[i].alias(c) for i, c in enumerate(cols)])
 
-        # Record writers, then progress.
-        new_writers = newer.select("unit", "request_id", "requested_at").unionByName(lbest.select("unit", "request_id", "requested_at"))
-        # Writers are only ever added, so a stop at any point leaves the guard of earlier blocks whole.
-        self._write_progress(materialize(new_writers), WRITERS)
+        if replaced:
+            new = newer.select(*writers.columns).unionByName(lbest.select(*writers.columns))
+            replaced[WRITERS] = winners(writers.unionByName(new), "unit")
         marks = block.join(plan.validation.select("request_id", "valid"), "request_id", "left")
         marks = marks.select("request_id", "requested_at", F.coalesce("valid", F.lit(False)).alias("valid"))
-        self._write_progress(marks, APPLIED)
+        self.store.commit(replaced, {APPLIED: marks})
         for df in (block, newer, lbest):
             df.unpersist()
 

@@ -68,6 +68,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hadoop_path)
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """The names of a folder's entries; none if there is no such folder."""
+    if not path_exists(spark, path):
+        return []
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    entries = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(hadoop_path)
+    return [entry.getPath().getName() for entry in entries]
+
+
 def input_listing(spark: SparkSession, paths: list[str]) -> tuple:
     """A fingerprint of the files behind the given Parquet inputs: for each input, their number and a
     hash over their paths, sizes and modification times. It changes when a file is added, removed or

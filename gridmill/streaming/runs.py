@@ -24,7 +24,7 @@ from gridmill.operators.manifest import manifest_files, with_manifest
 from gridmill.plans.runs import RUN_COLUMNS, RunPlan
 from gridmill.plans.state import Ingest
 from gridmill.session import new_work_dir, path_exists
-from gridmill.sinks.tables import PRICES, TableStore
+from gridmill.sinks.versions import PRICES, VersionedStore
 from gridmill.sources.landed import LandedInputs
 
 RUN_SCHEMA = (
@@ -131,7 +131,7 @@ def stream_run_ingest(spark: SparkSession, data_dir: str, work_dir: str | None =
     responses have landed since.
     """
     work_dir = work_dir or new_work_dir(spark, "stream-ingest")
-    store = TableStore(spark, f"{work_dir}/tables")
+    store = VersionedStore(spark, f"{work_dir}/tables")
     Ingest(RunPlan(LandedInputs(spark, data_dir)), store).seed()
 
     def apply(plan: RunPlan, ready: DataFrame) -> DataFrame:
