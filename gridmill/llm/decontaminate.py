@@ -193,9 +193,3 @@ def _aligned(items: Items, words, first, doc, at, seed, before: int, least: floa
                     key = (before + int(d), int(i))
                     best[key] = max(best.get(key, 0.0), float(score))
     return [(d, i, s) for (d, i), s in best.items()]
-
-
-def drop_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.6) -> DataFrame:
-    """The rows of ``docs`` without a test item, with all their columns."""
-    leaked = find_leaks(docs, benchmark, least).select(F.col("doc_id").alias("leaked_id")).distinct()
-    return docs.join(leaked, F.col("doc_id") == F.col("leaked_id"), "left_anti")

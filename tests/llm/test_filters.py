@@ -64,6 +64,7 @@ def test_leaks(spark):
     benchmark = spark.createDataFrame([(7, " ".join(item)), (8, None), (9, ""), (10, " ".join(words(8, 30)))], "item_id long, text string")
     found = {(r.doc_id, r.item_id): r.score for r in find_leaks(docs, benchmark).collect()}
     assert set(found) == {(1, 7), (2, 7), (3, 7)} and found[1, 7] == 1
+    assert drop_leaks(docs.selectExpr("cast(null as long) as doc_id", "text"), benchmark).count() == 4
     kept = drop_leaks(docs, benchmark)
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {0, 4, 5, 9}
     assert find_leaks(docs, benchmark.where("false")).count() == 0 and find_leaks(docs.where("false"), benchmark).count() == 0
