@@ -5,6 +5,10 @@ sketch takes the two smallest labelled runs under one hash function and keeps th
 they stand in the text, so documents agree on it only if they share content in the same order.
 Documents that agree on a sketch are compared by banded alignment with two of them: the best connected
 one and one drawn anew for each sketch. Links between documents then form groups.
+
+That joins most near copies cheaply, however many there are. The rest is found exactly: two documents
+that are alike enough must share one of their rarest runs, so all pairs from different groups that do
+are compared as well.
 """
 
 from __future__ import annotations
@@ -24,6 +28,9 @@ from gridmill.session import write_table
 WIDTH = 5
 SKETCHES = 12
 
+#: Counters for how common runs are. Runs in the same counter count together, which costs time only.
+_COUNTER_BITS = 20
+
 
 def _runs(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     raw, offsets = text_bytes(texts)
@@ -150,12 +157,78 @@ def _verified(pairs: DataFrame, docs: DataFrame, least: float) -> DataFrame:
     return with_a.join(texts.toDF("b", "text_b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(verify, "a long, b long")
 
 
+def _counter(runs: np.ndarray) -> np.ndarray:
+    return (runs >> np.uint64(64 - _COUNTER_BITS)).astype(np.int64)
+
+
+def _how_common(docs: DataFrame) -> np.ndarray:
+    """For each counter, how many runs of the collection fall in it."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << _COUNTER_BITS, np.int64)
+        for batch in batches:
+            for _, _, runs, _ in _runs(batch.column("text")):
+                total += np.bincount(_counter(runs), minlength=len(total))
+        found = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), pa.array(total[found])], ["counter", "n"])
+
+    counted = docs.select("text").mapInArrow(count, "counter int, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    out = np.zeros(1 << _COUNTER_BITS, np.int64)
+    out[counted.column("counter").to_numpy()] = counted.column("n").to_numpy()
+    return out
+
+
+def rarest_runs(docs: DataFrame, least: float) -> DataFrame:
+    """doc_id, n (how many runs it has) and its rarest labelled runs, rarest first.
+
+    There are so many that two documents without a common one can't reach ``least``: one of them would
+    have too few runs left.
+    """
+    common = docs.sparkSession.sparkContext.broadcast(_how_common(docs))
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a, b, runs, first in _runs(batch.column("text")):
+                sizes = np.diff(first)
+                doc = np.repeat(np.arange(b - a), sizes)
+                labelled = _labelled(runs, doc)
+                order = np.lexsort((labelled, common.value[_counter(runs)], doc))
+                n = np.minimum(sizes - np.ceil(least * sizes - 1e-9).astype(np.int64) + 1, sizes)
+                rarest = labelled[order][np.arange(len(runs)) - first[doc] < n[doc]]
+                lists = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(n))), pa.int32()), pa.array(rarest.view(np.int64)))
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(a, b - a), pa.array(sizes, pa.int32()), lists], ["doc_id", "n", "runs"])
+
+    return docs.select("doc_id", "text").mapInArrow(pick, "doc_id long, n int, runs array<long>")
+
+
+def _open_pairs(docs: DataFrame, grouped: DataFrame, least: float) -> DataFrame:
+    """All pairs (a, b) from different groups that share enough rare runs to reach ``least``.
+
+    ``grouped``: doc_id and group of the documents to look at.
+    """
+    rarest = rarest_runs(docs, least).join(grouped, "doc_id").select("doc_id", "group", "n", F.posexplode("runs").alias("at", "run"))
+    rarest = write_table(rarest, "rarest-runs")
+    between = rarest.groupBy("run").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("run")
+    members = write_table(rarest.join(write_table(between, "open-runs"), "run"), "open-members")
+    # The shorter document of a pair needs fewer of its runs; equal ones go by doc_id.
+    shorter = members.where(F.col("at") <= F.col("n") - F.ceil(2 * least / (1 + least) * F.col("n") - 1e-9))
+    # Groups are paired first, so members of one large group never meet each other.
+    mine, theirs = (t.select("run", F.col("group").alias(c)).distinct() for t, c in ((shorter, "group"), (members, "group_b")))
+    meeting = write_table(mine.join(theirs, "run").where("group != group_b"), "meeting-groups")
+    other = members.toDF(*(c if c == "run" else f"{c}_b" for c in members.columns))
+    needed = F.ceil(least / (1 + least) * (F.col("n") + F.col("n_b")) - 1e-9)
+    fits = (F.col("at") <= F.col("n") - needed) & (F.col("at_b") <= F.col("n_b") - needed)
+    in_order = F.struct("n", "doc_id") < F.struct(F.col("n_b").alias("n"), F.col("doc_id_b").alias("doc_id"))
+    pairs = shorter.join(meeting, ["run", "group"]).join(other, ["run", "group_b"]).where(fits & in_order)
+    return pairs.select(F.least("doc_id", "doc_id_b").alias("a"), F.greatest("doc_id", "doc_id_b").alias("b")).distinct()
+
+
 def near_duplicate_groups(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """Group documents that share at least ``least`` of their five-word runs in the same order.
 
     Returns one row per input row: doc_id, group_id (the group's smallest doc_id), group_size and
     kept (true for the document group_id). Groups are connected: two members may be less alike than
-    ``least`` if others lie between them. Case and white space don't matter. A text of fewer than five
+    ``least`` if others lie between them. No pair that reaches ``least`` is split. Case and white space don't matter. A text of fewer than five
     words only matches the same words; texts without words, null ones included, are one group. Rows
     must have a doc_id; those without are left out. Rows that repeat a doc_id are one document.
     """
@@ -176,10 +249,16 @@ def near_duplicate_groups(docs: DataFrame, least: float = 0.8) -> DataFrame:
     best, drawn = -F.max("rank")["col2"], F.min_by("doc_id", F.xxhash64("key", "doc_id"))
     leaders = ranked.groupBy("key").agg(F.array_distinct(F.array(best, drawn)).alias("leaders"))
     leaders = write_table(leaders.select("key", F.explode("leaders").alias("leader")), "leaders")
-    pairs = members.join(leaders, "key").where("doc_id != leader").select(F.col("doc_id").alias("a"), F.col("leader").alias("b")).distinct()
+    pairs = members.join(leaders, "key").where("doc_id != leader").select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b"))
+    pairs = write_table(pairs.distinct(), "compared-pairs")
     alike = _verified(pairs, docs.dropDuplicates(["doc_id"]), least)
     copies = sketched.join(same, "whole").where("doc_id != first_id").select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
     groups = connected_components(alike.union(copies))
+    grouped = same.join(groups, F.col("first_id") == F.col("node"), "left").select(F.col("first_id").alias("doc_id"), F.coalesce("component", "first_id").alias("group"))
+    missed = write_table(_open_pairs(docs.where("doc_id is not null"), grouped, least).join(pairs, ["a", "b"], "left_anti"), "open-pairs")
+    named = missed.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    alike = _verified(missed, docs.join(named, "doc_id", "left_semi").dropDuplicates(["doc_id"]), least)
+    groups = connected_components(groups.toDF("a", "b").union(alike))
     labelled = sketched.select("doc_id").join(groups, F.col("doc_id") == F.col("node"), "left").select(
         "doc_id", F.coalesce("component", "doc_id").alias("group_id")
     )
