@@ -1,8 +1,8 @@
 """Find training documents that contain a passage of a benchmark, also an edited or paraphrased one.
 
-Runs of three words of the test items are counted over the whole collection. Each item's rarer runs
-are its seeds. Where a seed occurs in a document, Smith-Waterman alignment compares the item with the
-words around that place. The benchmark is small and travels to the tasks; documents never move.
+All runs of three words of a test item are its seeds. Where a seed occurs in a document and enough of
+the item's words stand around that place, Smith-Waterman alignment compares both. The benchmark is small
+and travels to the tasks; documents never move.
 """
 
 from __future__ import annotations
@@ -51,6 +51,16 @@ def align(item: np.ndarray, places: np.ndarray) -> np.ndarray:
     return best / (len(item) * MATCH)
 
 
+def most_matches(item: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """How many words of ``item`` occur in each row of ``places``: no alignment matches more."""
+    known, counts = np.unique(item, return_counts=True)
+    at = np.minimum(np.searchsorted(known, places), len(known) - 1)
+    row, cell = np.nonzero(known[at] == places)
+    present = np.zeros((len(places), len(known)), bool)
+    present[row, at[row, cell]] = True
+    return present @ counts
+
+
 class Items:
     """The words of all test items and where each run of words occurs in them."""
 
@@ -63,23 +73,14 @@ class Items:
                     self.words.append(words[i:j])
         sizes = np.array([len(w) for w in self.words], np.int64)
         flat = np.concatenate([*self.words, np.zeros(0, np.uint64)])
-        self.runs, first = shingles(flat, np.concatenate(([0], np.cumsum(sizes))), SEED_WORDS)
-        self.of = np.repeat(np.arange(len(sizes)), np.diff(first))
-        self.at = np.arange(len(self.runs)) - np.repeat(first[:-1], np.diff(first))
-
-    def keep_rare(self, counts: dict[int, int]) -> None:
-        """Drop an item's run if it is over ten times as frequent as the item's middle run.
-
-        The measure is the item's own, so an item that much of the collection copies keeps its seeds.
-        """
-        n = np.array([counts.get(int(r.view(np.int64)), 0) for r in self.runs], float)
-        middle = np.array([np.median(n[self.of == i]) for i in range(len(self.ids))])
-        rare = n <= 10 * np.maximum(middle[self.of] if len(n) else n, 1)
-        order = np.argsort(self.runs[rare], kind="stable")
-        self.runs, self.of, self.at = (x[rare][order] for x in (self.runs, self.of, self.at))
+        runs, first = shingles(flat, np.concatenate(([0], np.cumsum(sizes))), SEED_WORDS)
+        of = np.repeat(np.arange(len(sizes)), np.diff(first))
+        at = np.arange(len(runs)) - np.repeat(first[:-1], np.diff(first))
+        order = np.argsort(runs, kind="stable")
+        self.runs, self.of, self.at = runs[order], of[order], at[order]
 
     def matches(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a position in ``runs`` and a seed with the same words; the seeds must be sorted."""
+        """Pairs of a position in ``runs`` and a seed with the same words."""
         low, high = np.searchsorted(self.runs, runs), np.searchsorted(self.runs, runs, "right")
         n = high - low
         return np.repeat(np.arange(len(runs)), n), np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
@@ -96,32 +97,12 @@ def _flags(runs: np.ndarray) -> np.ndarray:
     return table
 
 
-def _rare_items(docs: DataFrame, benchmark: DataFrame) -> Items:
-    """The test items with their seeds, after counting their runs of words over ``docs``."""
+def _items(benchmark: DataFrame) -> Items:
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     if size > MOST_BENCHMARK_BYTES:
         raise ValueError(f"the benchmark has {size} bytes of text; split it into parts of {MOST_BENCHMARK_BYTES}")
     rows = benchmark.select("item_id", "text").where("text is not null").collect()
-    items = Items([r["item_id"] for r in rows], pa.array([r["text"] for r in rows], pa.string()))
-    if not len(items.runs):
-        return items
-    wanted = docs.sparkSession.sparkContext.broadcast(np.unique(items.runs))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        runs_wanted, total = wanted.value, np.zeros(len(wanted.value), np.int64)
-        table = _flags(runs_wanted)
-        for batch in batches:
-            for _, words, first in _words(batch.column(0)):
-                runs, _ = shingles(words, first, SEED_WORDS)
-                runs = runs[_maybe(runs, table)]
-                at = np.minimum(np.searchsorted(runs_wanted, runs), len(runs_wanted) - 1)
-                total += np.bincount(at[runs_wanted[at] == runs], minlength=len(total))
-        found = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(runs_wanted[found].view(np.int64)), pa.array(total[found])], ["run", "n"])
-
-    counted = docs.select("text").mapInArrow(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
-    items.keep_rare({r["run"]: r["n"] for r in counted.collect()})  # a row for each run of the benchmark at most
-    return items
+    return Items([r["item_id"] for r in rows], pa.array([r["text"] for r in rows], pa.string()))
 
 
 def _search(items: Items, texts: pa.Array, least: float) -> list[tuple[int, int, float]]:
@@ -147,7 +128,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.6) -> Dat
     white space don't matter. Null and empty texts match nothing. An item shorter than three words
     must occur as a document of its own. Rows that repeat a doc_id are searched each.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(_rare_items(docs, benchmark))
+    shared = docs.sparkSession.sparkContext.broadcast(_items(benchmark))
     item_type = to_arrow_type(benchmark.schema["item_id"].dataType)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,7 +144,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.6) -> Dat
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.6) -> DataFrame:
     """The rows of ``docs`` that contain no test item, with all their columns."""
-    shared = docs.sparkSession.sparkContext.broadcast(_rare_items(docs, benchmark))
+    shared = docs.sparkSession.sparkContext.broadcast(_items(benchmark))
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -187,6 +168,8 @@ def _aligned(items: Items, words, first, doc, at, seed, before: int, least: floa
         cells = stretch[:, 1:] * slack - slack + np.arange(width)
         own = (cells >= first[stretch[:, 0], None]) & (cells < first[stretch[:, 0] + 1, None])
         places = np.where(own, words[np.clip(cells, 0, len(words) - 1)], np.uint64(0))
+        likely = most_matches(item, places) / len(item) >= least
+        stretch, places = stretch[likely], places[likely]
         for lo in range(0, len(places), 4096):
             for d, score in zip(stretch[lo : lo + 4096, 0], align(item, places[lo : lo + 4096])):
                 if score >= least:

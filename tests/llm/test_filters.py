@@ -70,6 +70,16 @@ def test_leaks(spark):
     assert find_leaks(docs, benchmark.where("false")).count() == 0 and find_leaks(docs.where("false"), benchmark).count() == 0
 
 
+@pytest.mark.parametrize("whole_copies", [0, 1])
+def test_leaks_of_an_edited_item_in_many_documents(spark, whole_copies):
+    item = words(1, 40)
+    edited = [w if i % 5 else "other" for i, w in enumerate(item)]
+    texts = [words(100 + i, 20) + edited + words(200 + i, 20) for i in range(15)] + [item] * whole_copies
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    assert {r.doc_id for r in find_leaks(docs, benchmark).collect()} == set(range(len(texts)))
+
+
 def test_leaks_of_whole_items(spark, sf_mid):
     docs, items = (spark.read.parquet(f"{sf_mid}/{t}.parquet").collect() for t in ("documents", "benchmark"))
     wanted = {(d.doc_id, i.item_id) for d in docs for i in items if i.text in d.text}
