@@ -21,8 +21,8 @@ from gridmill.llm.text import slices, text_bytes
 ORDER = 3
 UNDETERMINED = "und"
 
-#: The model keeps this many of the most frequent (language, four bytes) counts, which bounds its size.
-MOST_GRAMS = 600_000
+#: Code lengths worked out beforehand, over all languages. Those of rarer byte runs are worked out when met.
+READY_LENGTHS = 8_000_000
 
 _LEAD_IN = " " * ORDER
 _SLOT_BITS = 21
@@ -67,7 +67,7 @@ def count_grams(docs: DataFrame) -> DataFrame:
 
 
 class ContextTrees:
-    """The frozen statistics of all languages, with the code lengths of all known byte runs."""
+    """The frozen statistics of all languages, with the code lengths of the most frequent byte runs."""
 
     def __init__(self, langs: np.ndarray, grams: np.ndarray, counts: np.ndarray):
         self.languages = sorted(set(langs.tolist()))
@@ -75,10 +75,12 @@ class ContextTrees:
         for lang in self.languages:
             codes, n = grams[langs == lang].astype(np.uint32), counts[langs == lang].astype(float)
             self.levels.append([self._level(codes & np.uint32((1 << 8 * (k + 1)) - 1), n) for k in range(ORDER, -1, -1)])
-        self.grams, at = np.unique(grams.astype(np.uint32), return_inverse=True)
+        known, at = np.unique(grams.astype(np.uint32), return_inverse=True)
+        order = np.argsort(np.bincount(at, counts), kind="stable")
+        self.grams = known[order[-max(1, READY_LENGTHS // len(self.languages)) :]]
         self.lengths = self._code_lengths(self.grams)
         # For quick lookup: one run for each slot, the most frequent; others are searched for.
-        order = np.argsort(np.bincount(at, counts), kind="stable")
+        order = np.arange(len(self.grams))
         self.slots = np.zeros(1 << _SLOT_BITS, np.int32)
         self.slots[self._slot(self.grams[order])] = order
 
@@ -128,9 +130,12 @@ class ContextTrees:
         return out
 
 
-def fit_languages(docs: DataFrame, most_grams: int = MOST_GRAMS) -> ContextTrees | None:
-    """Learn every language that labels a text; None if there is no such text."""
-    found = count_grams(docs).orderBy(F.desc("n"), "lang", "gram").limit(most_grams).toPandas()
+def fit_languages(docs: DataFrame) -> ContextTrees | None:
+    """Learn every language that labels a text, with all its counts; None if there is no such text.
+
+    The counts grow with the languages and their alphabets, not with the number of texts.
+    """
+    found = count_grams(docs).toPandas()
     if found.empty:
         return None
     return ContextTrees(found["lang"].to_numpy(), found["gram"].to_numpy(), found["n"].to_numpy())
