@@ -22,6 +22,9 @@ SEED_WORDS = 3
 #: Benchmark text that may travel to every task.
 MOST_BENCHMARK_BYTES = 64 << 20
 
+#: An alignment that scores as much as this many equal words counts, however long the item is.
+LONG_MATCH = 25
+
 MATCH, MISMATCH, GAP = 1.0, -0.5, -0.5
 
 
@@ -124,9 +127,10 @@ def _search(items: Items, texts: pa.Array, least: float) -> list[tuple[int, int,
 def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.6) -> DataFrame:
     """Pairs of a document and a test item that it contains: doc_id, item_id, score.
 
-    ``least``: alignment score from which an item counts as contained; 1 is an exact copy. Case and
-    white space don't matter. Null and empty texts match nothing. An item shorter than three words
-    must occur as a document of its own. Rows that repeat a doc_id are searched each.
+    ``least``: alignment score from which an item counts as contained; 1 is an exact copy. Of a long item,
+    a part that scores as much as 25 equal words is enough. Case and white space don't matter. Null and
+    empty texts match nothing. An item shorter than three words must occur as a document of its own. Rows
+    that repeat a doc_id are searched each.
     """
     shared = docs.sparkSession.sparkContext.broadcast(_items(benchmark))
     item_type = to_arrow_type(benchmark.schema["item_id"].dataType)
@@ -160,6 +164,7 @@ def _aligned(items: Items, words, first, doc, at, seed, before: int, least: floa
     best: dict[tuple[int, int], float] = {}
     for i in np.unique(items.of[seed]):
         item, mine = items.words[i], items.of[seed] == i
+        needed = min(least, LONG_MATCH * MATCH / len(item))
         slack = max(4, len(item) // 4)
         # Seeds that point to the same stretch of a document share one alignment.
         start = at[mine] - items.at[seed[mine]]
@@ -168,11 +173,11 @@ def _aligned(items: Items, words, first, doc, at, seed, before: int, least: floa
         cells = stretch[:, 1:] * slack - slack + np.arange(width)
         own = (cells >= first[stretch[:, 0], None]) & (cells < first[stretch[:, 0] + 1, None])
         places = np.where(own, words[np.clip(cells, 0, len(words) - 1)], np.uint64(0))
-        likely = most_matches(item, places) / len(item) >= least
+        likely = most_matches(item, places) / len(item) >= needed
         stretch, places = stretch[likely], places[likely]
         for lo in range(0, len(places), 4096):
             for d, score in zip(stretch[lo : lo + 4096, 0], align(item, places[lo : lo + 4096])):
-                if score >= least:
+                if score >= needed:
                     key = (before + int(d), int(i))
                     best[key] = max(best.get(key, 0.0), float(score))
     return [(d, i, s) for (d, i), s in best.items()]

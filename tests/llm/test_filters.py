@@ -80,6 +80,14 @@ def test_leaks_of_an_edited_item_in_many_documents(spark, whole_copies):
     assert {r.doc_id for r in find_leaks(docs, benchmark).collect()} == set(range(len(texts)))
 
 
+def test_leaks_of_a_long_part_of_an_item(spark):
+    short, long = words(1, 59), words(2, 500)
+    texts = [words(3, 50) + short[10:40] + words(4, 50), long[250:450], long[100:125], long[100:124], short[:24]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, " ".join(short)), (8, " ".join(long))], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in find_leaks(docs, benchmark).collect()} == {(0, 7), (1, 8), (2, 8)}
+
+
 def test_leaks_of_whole_items(spark, sf_mid):
     docs, items = (spark.read.parquet(f"{sf_mid}/{t}.parquet").collect() for t in ("documents", "benchmark"))
     wanted = {(d.doc_id, i.item_id) for d in docs for i in items if i.text in d.text}
