@@ -92,7 +92,7 @@ def test_languages_on_held_out_text(spark, sf_mid):
 def test_a_language_with_one_text_beside_a_large_one(spark):
     # Made-up text: random letters with about a million different runs of four, each at least twice.
     large = "".join(random.Random(3).choices("abcdefghijklmnopqrstuvwxyz0123456789!?;:", k=1_500_000))
-    docs = spark.createDataFrame([(1, large, "xx"), (2, large, "xx"), (3, "der Hund und die Katze", "de")], "doc_id long, text string, lang string")
+    docs = spark.createDataFrame([(1, large, "xx"), (2, large, "xx"), (3, "der Hund mag Katzen", "de")], "doc_id long, text string, lang string")
     model = fit_languages(docs)
     assert model.languages == ["de", "xx"]
     assert {r.doc_id: r.lang_pred for r in identify_languages(docs, model).collect()} == {1: "xx", 2: "xx", 3: "de"}
