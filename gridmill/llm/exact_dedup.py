@@ -7,6 +7,8 @@ share it. Last, the winners of the salts merge. Everything is DataFrame function
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -82,10 +84,10 @@ def exact_groups(docs: DataFrame, rows_per_salt: int = 1_000) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that exact deduplication keeps, with all their columns."""
-    kept = exact_groups(docs).where("kept").select(F.col("doc_id").alias("kept_id"), F.col("text_sha256").alias("kept_digest"))
-    digest = F.sha2(normalised(F.col("text")), 256)
-    same = F.col("_digest").eqNullSafe(F.col("kept_digest")) & F.col("doc_id").eqNullSafe(F.col("kept_id"))
-    found = docs.withColumn("_digest", digest).join(kept, same, "left_semi")
+    """The rows of ``docs`` that exact deduplication keeps, with all their columns, whatever these are called."""
+    mark = uuid.uuid4().hex  # no column of the table has this in its name
+    kept = exact_groups(docs).where("kept").select(F.col("doc_id").alias(f"id_{mark}"), F.col("text_sha256").alias(f"kept_{mark}"))
+    found = docs.withColumn(f"digest_{mark}", F.sha2(normalised(F.col("text")), 256))
+    same = F.col(f"digest_{mark}").eqNullSafe(F.col(f"kept_{mark}")) & F.col("doc_id").eqNullSafe(F.col(f"id_{mark}"))
     # Rows equal in both are copies of the row that stays.
-    return found.dropDuplicates(["doc_id", "_digest"]).drop("_digest")
+    return found.join(kept, same, "left_semi").dropDuplicates(["doc_id", f"digest_{mark}"]).drop(f"digest_{mark}")

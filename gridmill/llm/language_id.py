@@ -3,7 +3,7 @@
 Each language has a tree of byte contexts up to three bytes long. A text's code length under a
 language adds up, byte by byte, what the longest known context predicts; a byte that a context has
 never seen costs an escape to the next shorter one. The language with the shortest code wins. The
-statistics are counted over all training text and stay frozen while scoring.
+statistics are counted once and stay frozen while scoring.
 """
 
 from __future__ import annotations
@@ -24,6 +24,9 @@ UNDETERMINED = "und"
 #: Code lengths worked out beforehand, over all languages. Those of rarer byte runs are worked out when met.
 READY_LENGTHS = 8_000_000
 
+#: Texts of each language that a model learns from.
+MOST_TEXTS = 20_000
+
 _LEAD_IN = " " * ORDER
 _SLOT_BITS = 21
 
@@ -130,12 +133,16 @@ class ContextTrees:
         return out
 
 
-def fit_languages(docs: DataFrame) -> ContextTrees | None:
+def fit_languages(docs: DataFrame, most: int = MOST_TEXTS) -> ContextTrees | None:
     """Learn every language that labels a text, with all its counts; None if there is no such text.
 
-    The counts grow with the languages and their alphabets, not with the number of texts.
+    About ``most`` texts of each language are drawn, so a model doesn't grow with the collection, and a
+    language with few texts keeps all of them.
     """
-    found = count_grams(docs).toPandas()
+    labelled = docs.where("text is not null and lang is not null")
+    sizes = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}  # a row for each language
+    chosen = labelled.sampleBy("lang", {lang: min(1.0, most / n) for lang, n in sizes.items()}, seed=0)
+    found = count_grams(chosen).toPandas()
     if found.empty:
         return None
     return ContextTrees(found["lang"].to_numpy(), found["gram"].to_numpy(), found["n"].to_numpy())
@@ -171,13 +178,20 @@ def identify_languages(docs: DataFrame, model: ContextTrees | None) -> DataFrame
     return docs.select("doc_id", "text").mapInArrow(predict, f"doc_id {kind}, lang_pred string, score double")
 
 
-def drop_undetermined(docs: DataFrame, model: ContextTrees | None) -> DataFrame:
-    """The rows of ``docs`` whose language the model can tell, with all their columns."""
+def drop_wrong_language(docs: DataFrame, model: ContextTrees | None, sure: float = 0.999) -> DataFrame:
+    """The rows of ``docs`` whose text is in the language of their label, with all their columns.
+
+    A row goes if its text is null or has no letter, or if another learned language than its ``lang`` has
+    a probability of at least ``sure``. Rows without a label, or with one that no text taught, only need a letter.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for batch in batches for p in _parts(batch)):
-            yield part.filter(pa.array(_predict(shared.value, part.column("text"))[0] != UNDETERMINED))
+            names, scores = _predict(shared.value, part.column("text"))
+            labels = part.column("lang").to_numpy(zero_copy_only=False)
+            learned = np.isin(labels.astype(str), shared.value.languages if shared.value else [])
+            yield part.filter(pa.array((names != UNDETERMINED) & ~(learned & (names != labels) & (scores >= sure))))
 
     return docs.mapInArrow(keep, docs.schema)
 

@@ -14,6 +14,7 @@ are compared as well.
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -269,6 +270,7 @@ def near_duplicate_groups(docs: DataFrame, least: float = 0.8) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
-    """One document of each group, with all its columns; rows without a doc_id stay."""
-    dropped = near_duplicate_groups(docs, least).where("not kept").select(F.col("doc_id").alias("dropped_id"))
-    return docs.join(dropped, F.col("doc_id") == F.col("dropped_id"), "left_anti")
+    """One document of each group, with all its columns, whatever these are called; rows without a doc_id stay."""
+    name = f"dropped_{uuid.uuid4().hex}"
+    dropped = near_duplicate_groups(docs, least).where("not kept").select(F.col("doc_id").alias(name))
+    return docs.join(dropped, F.col("doc_id") == F.col(name), "left_anti")

@@ -9,10 +9,8 @@ then places every piece by its rank among pieces of equal length.
 
 from __future__ import annotations
 
-import functools
-import json
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,59 +18,21 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridmill.llm.encoders import load_encoder
 from gridmill.session import write_table
 
-#: How byte-level vocabularies split text before merging bytes.
-WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-
-@functools.lru_cache(maxsize=2)
-def load_encoder(path: str) -> Callable[[str], np.ndarray]:
-    """A function from text to token ids for the tokenizer file at ``path``, without added tokens.
-
-    A byte-level vocabulary whose ids follow its merges gives the same ids through tiktoken, which
-    is several times faster. Texts that contain a special token, and all other kinds of tokenizer,
-    go through tokenizers.
-    """
-    from tokenizers import Tokenizer
-
-    whole = Tokenizer.from_file(path)
-    spec = json.loads(whole.to_str())
-    general = lambda text: np.array(whole.encode(text, add_special_tokens=False).ids, "<u4")
-    split = spec.get("pre_tokenizer") or {}
-    plain = split.get("type") == "ByteLevel" and not split.get("add_prefix_space") and split.get("use_regex", True)
-    if not plain or spec.get("normalizer") or spec["model"].get("type") != "BPE":
-        return general
-    # Bytes that are no visible character stand as the characters from 256 on, in order.
-    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    byte_of = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(sorted({*range(256)} - {*visible}))}
-    special = [t["content"] for t in spec["added_tokens"]]
-    vocabulary = {t: i for t, i in spec["model"]["vocab"].items() if t not in special}
-    merged = ["".join(m) if isinstance(m, list) else m.replace(" ", "") for m in spec["model"]["merges"]]
-    order = [vocabulary[t] for t in merged]
-    if order != sorted(order) or len(vocabulary) != 256 + len(set(order)):
-        return general
-    import tiktoken
-
-    ranks = {bytes(byte_of[c] for c in t): i for t, i in vocabulary.items()}
-    fast = tiktoken.Encoding("from-file", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
-
-    def encode(text: str) -> np.ndarray:
-        return general(text) if any(s in text for s in special) else fast.encode_to_numpy(text).astype("<u4")
-
-    return encode
-
-
 def token_pieces(docs: DataFrame, tokenizer: str, length: int = 1024, end_id: int = 2, with_ids: bool = False) -> DataFrame:
     """Tokenise every document, end it with ``end_id`` and cut longer ones into pieces of ``length``.
 
     The first piece takes the remainder, so all others are full. Returns doc_id, piece, start, length,
     ids_crc32 and, on request, ids; also task and rank: the piece's number among the pieces of its length
     that the same task made. Null text counts as empty and gives one piece with only ``end_id``.
+    Texts are tokenised whole, however long.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = load_encoder(tokenizer)
+        pa.default_memory_pool().release_unused()  # workers are reused and keep what earlier steps freed
+        encode = load_encoder(tokenizer).ids
         task = TaskContext.get().partitionId()
         seen = np.zeros(length + 1, np.int64)
         for batch in batches:

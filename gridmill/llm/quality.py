@@ -173,7 +173,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, vectors: np.ndarray, most: i
             rows = pa.array([v.tobytes() for v in pool(batch.column("text"), shared.value)], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column("quality"), rows], ["quality", "vector"])
 
-    rows = docs.join(chosen, "doc_id").select("text", "quality").mapInArrow(pooled, "quality double, vector binary").collect()
+    # At most ``most`` labels: sending them to the texts saves shuffling all texts.
+    labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    rows = labelled.select("text", "quality").mapInArrow(pooled, "quality double, vector binary").collect()
     if not rows:
         return None
     return fit_network(np.array([np.frombuffer(r["vector"], np.float32) for r in rows], float), np.array([r["quality"] for r in rows]))

@@ -11,11 +11,14 @@ from gridmill.llm.decontaminate import find_leaks
 from gridmill.llm.exact_dedup import exact_groups
 from gridmill.llm.language_id import fit_languages, id_remainder, identify_languages
 from gridmill.llm.language_model import score_texts
+from gridmill.llm.merkle import build_manifest, fold_path, hex_text, path_digest
 from gridmill.llm.near_dedup import near_duplicate_groups
 from gridmill.llm.packing import pack_documents
 from gridmill.llm.passage_dedup import repeated_passages
+from gridmill.llm.periodic_runs import collapse_runs
 from gridmill.llm.quality import fit_quality, score_quality, word_vectors
 from gridmill.llm.substring_dedup import remove_repeats
+from gridmill.llm.token_counts import count_tokens
 from gridmill.llm.url_filter import judge_urls
 
 #: Host, path and verdict of each URL rule.
@@ -23,6 +26,9 @@ URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.
 
 QUALITY_THRESHOLD = 0.3
 
+#: Texts of more tokens don't fit a training sequence.
+TOKEN_LIMIT = 1024
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -91,3 +97,38 @@ def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     held_out = id_remainder(F.col("doc_id"), 10) == 0
     scores = score_texts(table(spark, folder, "documents"), ~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[2:])
+
+
+def checked_rows(docs: DataFrame) -> DataFrame:
+    """Every document with its digests in the dataset's manifest, and whether the text in the column
+    ``received_text`` still leads to the manifest's root."""
+    rows = build_manifest(docs, {"text": F.col("received_text")})
+    folded = fold_path(F.col("received_leaf"), F.col("path"))
+    digests = [hex_text(F.col(c)).alias(c) for c in ("leaf", "subroot", "root")]
+    rows = rows.select("doc_id", *digests, path_digest(F.col("path")).alias("proof_sha256"), hex_text(folded).alias("folded_root"))
+    return rows.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's length in bytes and tokens, and whether it exceeds a training sequence."""
+    counts = count_tokens(table(spark, folder, "documents"), tokenizer_path())
+    return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def run_summaries(docs: DataFrame) -> DataFrame:
+    """Every document's periodic runs: their number, the longest one, and digests of all runs and of the
+    text without the repeats."""
+    # Ties go to the smallest start, then to the smallest period.
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    listed = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    found = collapse_runs(docs).withColumn("longest", longest)
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.start")).alias("start"),
+        "longest.length",
+        (-F.col("longest.period")).alias("period"),
+        F.floor(-1000 * F.col("longest.length") / F.col("longest.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )

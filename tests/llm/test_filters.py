@@ -12,7 +12,8 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from gridmill.llm import queries
 from gridmill.llm.decontaminate import align, drop_leaks, find_leaks
-from gridmill.llm.packing import load_encoder, pack_documents, plan_sequences
+from gridmill.llm.encoders import load_encoder
+from gridmill.llm.packing import pack_documents, plan_sequences
 from gridmill.llm.url_filter import build_cascade, judge_urls
 
 RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
@@ -107,8 +108,8 @@ def test_alignment_equals_smith_waterman():
 
 def test_token_ids_equal_the_tokenizer():
     path = queries.tokenizer_path()
-    whole, encode = Tokenizer.from_file(path), load_encoder(path)
-    texts = ["", " \n\n  a  ", "<|endoftext|> x<|endoftext|>", "x\u0085y \u00a0", "𝔘 ́a٣٤²½ Ⅷ", "it's we'll I'LL", "\0\x1c\x1da\x1f", "a" * 3000, " " * 3000, "한국어 ไทย\r\n\t"]
+    whole, encode = Tokenizer.from_file(path), load_encoder(path).ids
+    texts = ["", " \n\n  a  ", "<|endoftext|> x<|endoftext|>", "x\u0085y \u00a0", "𝔘 ́a٣٤²½ Ⅷ", "it's we'll I'LL", "\0\x1c\x1da\x1f", "a" * 3000, " " * 3000, "a" + " " * 1_200_000 + "b", "한국어 ไทย\r\n\t"]
     for text in texts:
         assert encode(text).tolist() == whole.encode(text, add_special_tokens=False).ids
 
@@ -118,7 +119,7 @@ def test_packing(spark, sf_mid):
     docs = spark.read.parquet(f"{sf_mid}/documents.parquet").select("doc_id", "text")
     docs = docs.union(spark.createDataFrame([(-1, None), (-2, ""), (-3, "word " * 30_000)], docs.schema))
     pieces = pack_documents(docs, path, with_ids=True).toPandas()
-    encode = load_encoder(path)
+    encode = load_encoder(path).ids
     texts = {r.doc_id: r.text for r in docs.collect()}
     assert set(pieces.doc_id) == set(texts)
     for doc, own in pieces.sort_values("piece").groupby("doc_id"):

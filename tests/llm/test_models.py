@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridmill.llm import queries
-from gridmill.llm.language_id import drop_undetermined, fit_languages, identify_languages
+from gridmill.llm.language_id import drop_wrong_language, fit_languages, identify_languages
 from gridmill.llm.language_model import discounts, score_texts
 from gridmill.llm.quality import fit_quality, score_quality, word_vectors
 
@@ -106,7 +106,9 @@ def test_languages_on_odd_rows(spark):
     got = {r.doc_id: (r.lang_pred, r.score) for r in identify_languages(docs, model).collect()}
     assert [got[i][0] for i in (1, 2, 3, 4, 5, 6)] == ["en", "de", "und", "und", "und", "en"]
     assert all(0 <= s <= 1 for _, s in got.values())
-    assert {r.doc_id for r in drop_undetermined(docs, model).collect()} == {1, 2, 6}
+    assert {r.doc_id for r in drop_wrong_language(docs, model).collect()} == {1, 2, 6}
+    wrong = spark.createDataFrame([(7, "the cat and the dog and the cat", "de"), (8, "the dog", "xx")], docs.schema)
+    assert {r.doc_id for r in drop_wrong_language(docs.union(wrong), model).collect()} == {1, 2, 6, 8}
     empty = docs.where("false")
     assert fit_languages(empty) is None and identify_languages(empty, None).count() == 0
     assert {r.lang_pred for r in identify_languages(docs, None).collect()} == {"und"}
@@ -123,7 +125,7 @@ def test_quality_on_odd_rows(spark):
     docs = spark.createDataFrame([(1, "a b c"), (2, None), (3, ""), (4, "?!" * 9000), (5, "a b")], "doc_id long, text string")
     labels = spark.createDataFrame([(1, 1), (2, 0), (4, None), (9, 1)], "doc_id long, quality int")
     vectors = word_vectors(docs)
-    network = fit_quality(docs, labels, vectors)
+    network = fit_quality(docs.withColumn("quality", F.lit("x")), labels, vectors)
     assert all(0 <= r.score <= 1 for r in score_quality(docs, vectors, network).collect())
     assert fit_quality(docs, labels.where("false"), vectors) is None
     assert {r.score for r in score_quality(docs, vectors, None).collect()} == {0.5}
