@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridmill.llm.decontaminate import drop_leaks
 from gridmill.llm.exact_dedup import drop_copies
-from gridmill.llm.language_id import drop_undetermined, fit_languages
+from gridmill.llm.language_id import drop_wrong_language, fit_languages
 from gridmill.llm.near_dedup import drop_near_duplicates
 from gridmill.llm.packing import pack_documents
 from gridmill.llm.queries import table, tokenizer_path
@@ -18,8 +18,8 @@ from gridmill.session import write_table
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents whose language can't be told: null texts and texts without a letter."""
-    return drop_undetermined(docs, fit_languages(docs))
+    """Drop documents without a letter, and those whose text is clearly in another language than ``lang`` says."""
+    return drop_wrong_language(docs, fit_languages(docs))
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
