@@ -149,23 +149,41 @@ def partition_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ====================================================================== per-run loads
-def load_lookup_workbook(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per valid run with a lookup file: the cleaned rows of its three lookup tables."""
+def _load(spark: SparkSession, data_dir: str, location: str | None) -> tuple[RunPlan, Ingest]:
+    """A plan over all runs and the store at ``location`` (a new one by default) to load into."""
     plan = _plan(spark, data_dir)
+    job = Ingest(plan, VersionedStore(spark, location or new_work_dir(spark, "load")))
+    job.seed()
+    return plan, job
+
+
+def load_lookup_workbook(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Replace the three stored lookup tables by those of the last valid run with a lookup file.
+
+    Returns the cleaned lookup rows of every valid run. Runs whose workbook lacks a sheet are invalid and
+    write nothing.
+    """
+    plan, job = _load(spark, data_dir, location)
+    job.load_lookups()
     b = plan.lookup_batches.join(plan.valid_runs.select("request_id"), "request_id", "left_semi")
     return b.select("request_id", "target", F.explode("rows").alias("cells"))
 
 
-def load_price_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean, tagged rows of every valid run's workbook files."""
-    rows = _plan(spark, data_dir).clean_price_rows
-    return rows.where(F.col("route") == "workbook").drop("route")
+def load_price_workbooks(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Replace the Types that price workbooks load in the stored price table; returns every valid run's workbook rows."""
+    plan, job = _load(spark, data_dir, location)
+    job.load_prices("workbook")
+    return plan.clean_price_rows.where(F.col("route") == "workbook").drop("route")
 
 
-def load_price_csvs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean, tagged rows of every valid run's CSV files."""
-    rows = _plan(spark, data_dir).clean_price_rows
-    return rows.where(F.col("route") == "csv").drop("route")
+def load_price_csvs(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Replace the Types that price CSVs load in the stored price table; returns every valid run's CSV rows.
+
+    With the ``location`` of a workbook load this gives the table that both loads of all runs leave.
+    """
+    plan, job = _load(spark, data_dir, location)
+    job.load_prices("csv")
+    return plan.clean_price_rows.where(F.col("route") == "csv").drop("route")
 
 
 def clean_price_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -224,7 +242,11 @@ def route_by_extension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Document-service address of every response a run needs."""
-    plan = _plan(spark, data_dir)
+    return first_documents(_plan(spark, data_dir))
+
+
+def first_documents(plan: RunPlan) -> DataFrame:
+    """The documents that manifests name: request_id, item_id, kind and location."""
     cfg = plan.cfg
     f = plan.files
     lookup = plan.lookup_files.select(
@@ -286,35 +308,6 @@ def touched_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ====================================================================== sources
-def land_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land every document the runs need as files, in parallel, and list what landed: the first
-    responses, then the sheets and CSV contents that they name.
-
-    The landed response tables stand in for the document service here: each needed address
-    is resolved against them and written under a fresh landing folder, one folder per kind.
-    Returns request_id, item_id, kind, location, landed and n_bytes.
-    """
-    plan = _plan(spark, data_dir)
-    landed = plan.landed
-    locs = request_locations(spark, data_dir)
-    listing = landed.sheet_listings.select("request_id", "item_id", F.lit("listing").alias("kind"), F.encode("body", "UTF-8").alias("doc"))
-    ranges = landed.sheet_ranges.where(F.col("sheet_name") == plan.cfg.price_sheet).select(
-        "request_id", "item_id", F.lit("range").alias("kind"), F.encode("body", "UTF-8").alias("doc")
-    )
-    meta = landed.item_metadata.select("request_id", "item_id", F.lit("metadata").alias("kind"), F.encode("body", "UTF-8").alias("doc"))
-    docs = listing.unionByName(ranges).unionByName(meta)
-    j = locs.join(docs, ["request_id", "item_id", "kind"], "left")
-    path = new_work_dir(spark, "landing")
-    j.where(F.col("doc").isNotNull()).select("request_id", "item_id", "kind", "location", F.base64("doc").alias("doc")).write.partitionBy(
-        "kind"
-    ).json(path)
-    back = spark.read.schema("request_id bigint, item_id string, location string, doc string, kind string").json(path)
-    sizes = back.select("request_id", "item_id", "kind", F.length(F.unbase64("doc")).cast("bigint").alias("n_bytes"))
-    first = locs.join(sizes, ["request_id", "item_id", "kind"], "left")
-    columns = ["request_id", "item_id", "kind", "location", F.col("n_bytes").isNotNull().alias("landed"), "n_bytes"]
-    return first.select(*columns).unionByName(fetch_follow_up_documents(spark, data_dir).select(*columns))
-
-
 def fetch_follow_up_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land what first responses name: every sheet of a run's lookup workbook and each CSV item's content.
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridmill.config import LOOKUP_COLUMNS, STORED_PRICE_COLUMNS
@@ -37,6 +37,12 @@ def winners(candidates: DataFrame, unit_col: str = "unit") -> DataFrame:
     return candidates.groupBy(unit_col).agg(best.alias("w")).select(unit_col, "w.*")
 
 
+def row_fingerprint() -> Column:
+    """An aggregate that two sets of price rows share if they hold the same rows equally often, in any order."""
+    total = lambda seed: F.sum(F.xxhash64(F.lit(seed), *STORED_PRICE_COLUMNS).cast("decimal(20,0)"))
+    return F.struct(F.count(F.lit(1)).alias("n_rows"), total(1).alias("first"), total(2).alias("second"))
+
+
 class FinalState:
     """The stored tables after all runs, computed relationally without writing anything."""
 
@@ -89,9 +95,12 @@ class Ingest:
     'week', 'month', 'year'; all pending runs at once by default). For each block it validates
     every input and then changes the lookup tables, the loaded Types of the price table and the
     record of applied runs in one step.
+
+    With ``keep_unchanged`` a Type whose new rows equal the stored ones keeps its files.
     """
 
-    def __init__(self, plan: RunPlan, store: VersionedStore):
+    def __init__(self, plan: RunPlan, store: VersionedStore, keep_unchanged: bool = False):
+        self.keep_unchanged = keep_unchanged
         self.plan = plan
         self.store = store
         self.spark = plan.spark
@@ -140,47 +149,75 @@ class Ingest:
     def apply_block(self, block: DataFrame) -> None:
         """Apply one block of runs: change only units whose last writer in the block is newer than
         the unit's recorded writer, and record the block as applied."""
-        plan = self.plan
         block = block.persist()
-        valid = plan.valid_runs.join(block.select("request_id"), "request_id", "left_semi")
-        writers = self.store.scan(WRITERS)
-        replaced = {}
-
-        # Types of the price table.
-        touched = plan.touched_types.join(valid.select("request_id", "requested_at", "as_of"), "request_id")
-        cand = touched.withColumn("unit", F.concat(F.lit(PRICE_UNIT_PREFIX), F.col("type")))
-        best = winners(cand.select("unit", "request_id", "requested_at", "type", "from_csv"), "unit")
-        newer = _newer_than_recorded(best, writers).persist()
-        if newer.take(1):
-            route = F.when(F.col("from_csv"), F.lit("csv")).otherwise(F.lit("workbook"))
-            rows = plan.clean_price_rows.join(
-                newer.select("request_id", F.col("type").alias("Type"), route.alias("route")), ["request_id", "Type", "route"], "left_semi"
-            )
-            replaced[PRICES] = rows  # a valid run has rows for every Type that it loads
-
-        # Lookup tables.
-        lk = plan.lookup_runs.join(block.select("request_id"), "request_id", "left_semi").withColumn("unit", F.lit(LOOKUP_UNIT))
-        lbest = _newer_than_recorded(winners(lk.select("unit", "request_id", "requested_at"), "unit"), writers).persist()
-        # At most one row: the lookup tables have a single writer per block.
-        if lbest.take(1):
-            batches = plan.lookup_batches.join(lbest.select("request_id"), "request_id", "left_semi")
-            for target, cols in LOOKUP_COLUMNS.items():
-                rows_t = batches.where(F.col("target") == target).select(F.explode("rows").alias("cells"))
-                replaced[target] = rows_t.select(*[F.col("cells")[i].alias(c) for i, c in enumerate(cols)])
-
-        if replaced:
-            new = newer.select(*writers.columns).unionByName(lbest.select(*writers.columns))
-            replaced[WRITERS] = winners(writers.unionByName(new), "unit")
-        marks = block.join(plan.validation.select("request_id", "valid"), "request_id", "left")
+        prices, replaced = self._price_changes(block)
+        lookups, lookup_tables = self._lookup_changes(block)
+        marks = block.join(self.plan.validation.select("request_id", "valid"), "request_id", "left")
         marks = marks.select("request_id", "requested_at", F.coalesce("valid", F.lit(False)).alias("valid"))
-        self.store.commit(replaced, {APPLIED: marks})
-        for df in (block, newer, lbest):
+        self._commit(prices.unionByName(lookups), replaced | lookup_tables, {APPLIED: marks})
+        for df in (block, prices, lookups):
             df.unpersist()
 
+    def load_lookups(self) -> None:
+        """Replace the lookup tables by those of the last valid run that has any; other tables stay."""
+        self._commit(*self._lookup_changes(self.plan.landed.runs))
+
+    def load_prices(self, route: str) -> None:
+        """Replace the Types that files of one route (workbook or csv) load, by the last valid run's files.
+
+        Other tables and Types stay. CSV files also replace what workbooks of the same run have loaded.
+        """
+        self._commit(*self._price_changes(self.plan.landed.runs, route))
+
+    def _price_changes(self, runs: DataFrame, route: str | None = None) -> tuple[DataFrame, dict[str, DataFrame]]:
+        """The new writers of Types among ``runs``, and the price rows that these put in the table."""
+        plan = self.plan
+        valid = plan.valid_runs.join(runs.select("request_id"), "request_id", "left_semi").select("request_id", "requested_at")
+        if route:
+            touched = plan.files.where((F.col("route") == route) & F.col("type").isNotNull()).select("request_id", "type", "route").distinct()
+        else:
+            touched = plan.touched_types.select("request_id", "type", F.when(F.col("from_csv"), "csv").otherwise("workbook").alias("route"))
+        loads = touched.join(valid, "request_id").withColumn("unit", F.concat(F.lit(PRICE_UNIT_PREFIX), F.col("type")))
+        best = winners(loads.select("unit", "request_id", "requested_at", "type", "route"), "unit")
+        newer = _newer_than_recorded(best, self.store.scan(WRITERS), or_same=route == "csv").persist()
+        writers = newer.select("unit", "request_id", "requested_at")
+        if not newer.take(1):
+            return writers, {}
+        rows = plan.clean_price_rows.join(newer.select("request_id", F.col("type").alias("Type"), "route"), ["request_id", "Type", "route"], "left_semi")
+        # A valid run has rows for every Type that it loads.
+        return writers, {PRICES: self._changed(rows) if self.keep_unchanged else rows}
+
+    def _lookup_changes(self, runs: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
+        """The new writer of the lookup tables among ``runs``, at most one, and its tables."""
+        plan = self.plan
+        loads = plan.lookup_runs.join(runs.select("request_id"), "request_id", "left_semi").withColumn("unit", F.lit(LOOKUP_UNIT))
+        best = winners(loads.select("unit", "request_id", "requested_at"), "unit")
+        newer = _newer_than_recorded(best, self.store.scan(WRITERS)).persist()
+        if not newer.take(1):
+            return newer, {}
+        batches = plan.lookup_batches.join(newer.select("request_id"), "request_id", "left_semi")
+        tables = {}
+        for target, cols in LOOKUP_COLUMNS.items():
+            rows = batches.where(F.col("target") == target).select(F.explode("rows").alias("cells"))
+            tables[target] = rows.select(*[F.col("cells")[i].alias(c) for i, c in enumerate(cols)])
+        return newer, tables
+
+    def _commit(self, writers: DataFrame, replaced: dict[str, DataFrame], added: dict[str, DataFrame] | None = None) -> None:
+        if replaced:
+            recorded = self.store.scan(WRITERS)
+            replaced[WRITERS] = winners(recorded.unionByName(writers.select(*recorded.columns)), "unit")
+        self.store.commit(replaced, added)
+
+    def _changed(self, rows: DataFrame) -> DataFrame:
+        """The new rows of those Types whose stored rows differ from them."""
+        new, old = (t.groupBy("Type").agg(row_fingerprint().alias(name)) for t, name in ((rows, "new"), (self.store.scan(PRICES), "old")))
+        return rows.join(new.join(old, "Type", "left").where(~F.col("new").eqNullSafe(F.col("old"))), "Type", "left_semi")
+
 
-def _newer_than_recorded(best: DataFrame, writers: DataFrame) -> DataFrame:
-    """Keep winners whose (requested_at, request_id) is after the unit's recorded writer."""
+def _newer_than_recorded(best: DataFrame, writers: DataFrame, or_same: bool = False) -> DataFrame:
+    """Keep winners whose (requested_at, request_id) is after the unit's recorded writer, or equals it if ``or_same``."""
     rec = writers.select("unit", F.struct("requested_at", "request_id").alias("rec"))
     j = best.join(rec, "unit", "left")
-    return j.where(F.col("rec").isNull() | (F.struct("requested_at", "request_id") > F.col("rec"))).drop("rec")
+    order = F.struct("requested_at", "request_id")
+    return j.where(F.col("rec").isNull() | (order >= F.col("rec") if or_same else order > F.col("rec"))).drop("rec")
 

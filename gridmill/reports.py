@@ -26,6 +26,11 @@ def _marked_rows(plan: RunPlan) -> DataFrame:
     return rows.withColumn("stored", ~((F.col("route") == "workbook") & F.coalesce("from_csv", F.lit(False)))).drop("from_csv")
 
 
+def stored_rows(plan: RunPlan) -> DataFrame:
+    """The price rows that each run put into the stored table."""
+    return _marked_rows(plan).where("stored")
+
+
 def price_history_per_security(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean price row with its run, numbered per security in run order.
 
@@ -47,7 +52,7 @@ def price_history_per_security(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _month(time: Column) -> Column:
+def month_of(time: Column) -> Column:
     """The first day of the UTC month of a timestamp, whatever the session's time zone."""
     return F.trunc(F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_seconds(time) / 86400).cast("int")), "MM")
 
@@ -60,12 +65,12 @@ def price_table_at_month_ends(spark: SparkSession, data_dir: str) -> DataFrame:
     month is replayed.
     """
     plan = _plan(spark, data_dir)
-    span = plan.landed.runs.agg(_month(F.min("requested_at")).alias("from"), _month(F.max("requested_at")).alias("to")).first()
+    span = plan.landed.runs.agg(month_of(F.min("requested_at")).alias("from"), month_of(F.max("requested_at")).alias("to")).first()
     if span["to"] is None:
         return plan.landed.price_store.where("false").select(F.lit(None).cast("date").alias("month_end"), *STORED_PRICE_COLUMNS)
     first, last = (F.lit(span[k]).cast("date") for k in ("from", "to"))
     loads = plan.touched_types.join(plan.valid_runs.select("request_id", "requested_at"), "request_id")
-    per_month = winners(loads.withColumn("unit", F.struct(F.col("type").alias("Type"), _month(F.col("requested_at")).alias("month"))))
+    per_month = winners(loads.withColumn("unit", F.struct(F.col("type").alias("Type"), month_of(F.col("requested_at")).alias("month"))))
     later = F.lead("month").over(Window.partitionBy("Type").orderBy("month"))
     held = per_month.select("unit.*", "request_id", F.when(F.col("from_csv"), "csv").otherwise("workbook").alias("route"))
     held = held.withColumn("until", F.coalesce(F.add_months(later, -1), last))
@@ -106,7 +111,7 @@ def price_sheets_per_trader(spark: SparkSession, data_dir: str) -> DataFrame:
 def mark_gaps_per_desk(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each desk's marks lie from vendor and broker prices in the same rows, per Type and source."""
     plan = _plan(spark, data_dir)
-    rows = _marked_rows(plan).where("stored").join(plan.landed.runs.select("request_id", "desk"), "request_id")
+    rows = stored_rows(plan).join(plan.landed.runs.select("request_id", "desk"), "request_id")
     number = lambda c: F.when(c.rlike(r"\A-?[0-9]+(\.[0-9]+)?\z"), c).cast("double")
     sources = F.explode(F.array(*[F.struct(F.lit(s).alias("source"), F.col(s).alias("price")) for s in MARK_SOURCES]))
     pairs = rows.select("desk", "Type", "AGMark", sources.alias("other"))

@@ -1,67 +1,133 @@
-"""Parallel fetch of documents from a document service into a landing table.
+"""Fetching documents from a document service, in parallel and resumably.
 
-The caller supplies ``opener(location) -> bytes``: it owns credentials, retries and the HTTP
-client. Fetches run inside Spark tasks (``mapInPandas``, Arrow batches), spread over
-``partitions`` tasks, and the responses are written as Parquet under ``landing_dir``. A task
-that fails is retried by Spark; since the table is written only when every task finishes, a
-lost executor never leaves a partial landing behind.
+The caller supplies ``opener(document) -> bytes``, which owns credentials, retries and the client.
+``document`` has the keys of ``DOCUMENT_KEYS``; None means that the service has no such document. It runs
+inside Spark tasks. Documents land in batches, each a Parquet folder that counts once its write has
+finished. So the finished batches are the record of what has landed: a call that was stopped loses one
+batch at most, and the next call fetches only what is missing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import hashlib
+import math
+import uuid
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-LANDED_SCHEMA = "request_id bigint, item_id string, kind string, location string, ok boolean, error string, n_bytes bigint, body binary"
+from gridmill.config import DEFAULT_CONFIG, IngestConfig
+from gridmill.session import folder_names, path_exists, write_table
 
+DOCUMENT_KEYS = ("request_id", "item_id", "kind", "sheet_name", "location")
+LANDED_SCHEMA = (
+    "request_id bigint, item_id string, kind string, sheet_name string, location string, "
+    "n_bytes bigint, sha256 string, error string, body binary"
+)
 
-def fetch_documents(
-    locations: DataFrame,
-    opener: Callable[[str], bytes],
-    landing_dir: str,
-    partitions: int | None = None,
-) -> DataFrame:
-    """Fetch every ``location`` (columns request_id, item_id, kind, location) and land it.
+#: A task hands its documents on when they have so many bytes together.
+FLUSH_BYTES = 32 << 20
 
-    Returns the landed table read back. A failed fetch is landed with ``ok`` false and its
-    error text, so one unreachable document does not stop the others.
-    """
 
-    def fetch(batches):
-        for pdf in batches:
-            bodies, oks, errors = [], [], []
-            for loc in pdf["location"]:
-                try:
-                    bodies.append(opener(loc))
-                    oks.append(True)
-                    errors.append(None)
-                except Exception as exc:  # the failure is landed as data, per document
-                    bodies.append(None)
-                    oks.append(False)
-                    errors.append(f"{type(exc).__name__}: {exc}")
-            out = pdf[["request_id", "item_id", "kind", "location"]].copy()
-            out["ok"] = oks
-            out["error"] = errors
-            out["n_bytes"] = [len(b) if b is not None else None for b in bodies]
-            out["body"] = bodies
-            yield out.astype({"n_bytes": "Int64"})
-
-    spark = locations.sparkSession
-    n = partitions or spark.sparkContext.defaultParallelism
-    todo = locations.select("request_id", "item_id", "kind", "location").repartition(n, "request_id", "item_id")
-    todo.mapInPandas(fetch, LANDED_SCHEMA).write.mode("errorifexists").parquet(landing_dir)
-    return spark.read.schema(LANDED_SCHEMA).parquet(landing_dir)
-
-
-def file_opener(root: str) -> Callable[[str], bytes]:
-    """An opener that serves each location from a file under ``root`` named by its last path part."""
-
-    def open_location(location: str) -> bytes:
-        name = location.rstrip("/").rsplit("/", 1)[-1]
-        with open(f"{root}/{name}", "rb") as fh:
-            return fh.read()
-
-    return open_location
+def _same(a: DataFrame, b: DataFrame) -> object:
+    """A join condition on all keys; a missing sheet name equals a missing one."""
+    condition = F.lit(True)
+    for key in DOCUMENT_KEYS:
+        condition = condition & a[key].eqNullSafe(b[key])
+    return condition
+
+
+class DocumentLanding:
+    """Documents landed under ``folder``, which later calls continue."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder.rstrip("/")
+
+    def _rows(self) -> DataFrame:
+        batches = [f"{self.folder}/{name}" for name in folder_names(self.spark, self.folder)]
+        finished = [b for b in batches if path_exists(self.spark, f"{b}/_SUCCESS")]
+        return self.spark.read.schema(LANDED_SCHEMA).parquet(*finished) if finished else self.spark.createDataFrame([], LANDED_SCHEMA)
 
+    def documents(self) -> DataFrame:
+        """Everything that has landed, with exact bytes in ``body``."""
+        return self._rows().where("body is not null").drop("error")
 
+    def failures(self) -> DataFrame:
+        """Documents that could not be fetched so far, with the error of each attempt."""
+        rows = self._rows().where("body is null").select(*DOCUMENT_KEYS, "error")
+        landed = self.documents().select(*DOCUMENT_KEYS)
+        return rows.join(landed, _same(rows, landed), "left_anti")
+
+    def fetch(self, wanted: DataFrame, opener: Callable[[dict], bytes | None], per_batch: int = 100_000, partitions: int | None = None) -> None:
+        """Land the documents of ``wanted`` (columns ``DOCUMENT_KEYS``) that haven't landed yet.
+
+        ``per_batch``: about so many documents become part of the record together. A document whose
+        opener fails is recorded with its error and tried again by the next call.
+        """
+
+        def open_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            kinds = pa.schema([(c, pa.int64() if c in ("request_id", "n_bytes") else pa.string()) for c in (*DOCUMENT_KEYS, "n_bytes", "sha256", "error")])
+            kinds = kinds.append(pa.field("body", pa.binary()))
+            rows, size = [], 0
+            for document in (d for batch in batches for d in batch.to_pylist()):
+                try:
+                    body, error = opener(document), None
+                except Exception as problem:  # one unreachable document doesn't stop the others
+                    body, error = None, f"{type(problem).__name__}: {problem}"
+                if body is None and error is None:
+                    continue
+                found = {"n_bytes": len(body), "sha256": hashlib.sha256(body).hexdigest()} if body is not None else {}
+                rows.append({**document, **found, "error": error, "body": body})
+                size += len(body or b"")
+                if size >= FLUSH_BYTES:
+                    yield pa.RecordBatch.from_pylist(rows, kinds)
+                    rows, size = [], 0
+            if rows:
+                yield pa.RecordBatch.from_pylist(rows, kinds)
+
+        landed = self.documents().select(*DOCUMENT_KEYS)
+        wanted = wanted.select(*DOCUMENT_KEYS).distinct()
+        missing = write_table(wanted.join(landed, _same(wanted, landed), "left_anti"), "missing-documents")
+        batches = math.ceil(missing.count() / per_batch)
+        tasks = partitions or self.spark.sparkContext.defaultParallelism
+        for batch in range(batches):
+            part = missing.where(F.pmod(F.xxhash64(*DOCUMENT_KEYS), F.lit(batches)) == batch).repartition(tasks, "request_id", "item_id")
+            rows = part.mapInArrow(open_all, LANDED_SCHEMA)
+            # The marker that Spark writes last makes the batch count.
+            rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(f"{self.folder}/batch-{uuid.uuid4().hex}")
+
+
+def named_documents(landed: DataFrame, cfg: IngestConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The documents that landed first responses name: each sheet of a listing and the content behind item metadata.
+
+    Responses that are errors name nothing.
+    """
+    text = F.col("body").cast("string")
+    sheets = landed.where("kind = 'listing'").select("request_id", "item_id", F.from_json(text, "struct<value:array<struct<name:string>>,error:struct<code:string>>").alias("d"))
+    sheets = sheets.where("d.error is null").select("request_id", "item_id", F.explode("d.value.name").alias("sheet_name"))
+    address = F.concat(F.lit(f"{cfg.service_base}/items/"), "item_id", F.lit("/workbook/worksheets/"), "sheet_name", F.lit("/usedRange/"))
+    sheets = sheets.select("request_id", "item_id", F.lit("sheet").alias("kind"), "sheet_name", address.alias("location"))
+    url = F.from_json(text, f"struct<`{cfg.download_field}`:string>")[cfg.download_field]
+    contents = landed.where("kind = 'metadata'").select(
+        "request_id", "item_id", F.lit("content").alias("kind"), F.lit(None).cast("string").alias("sheet_name"), url.alias("location")
+    )
+    return sheets.unionByName(contents.where("location is not null")).distinct()
+
+
+def fetch_run_documents(first: DataFrame, opener: Callable[[dict], bytes | None], folder: str, per_batch: int = 100_000) -> DataFrame:
+    """Land every document that runs need under ``folder``: first responses, then the documents that these name.
+
+    ``first``: request_id, item_id, kind and location of the first responses. Called again with the same
+    folder, it fetches only what is missing. Returns a row for every needed document with n_bytes and
+    sha256, both null if it never landed.
+    """
+    landing = DocumentLanding(first.sparkSession, folder)
+    first = first.select("request_id", "item_id", "kind", F.lit(None).cast("string").alias("sheet_name"), "location")
+    landing.fetch(first, opener, per_batch)
+    named = named_documents(landing.documents())
+    landing.fetch(named, opener, per_batch)
+    needed, landed = first.unionByName(named), landing.documents().select(*DOCUMENT_KEYS, "n_bytes", "sha256")
+    return needed.join(landed, _same(needed, landed), "left").select(*[needed[c] for c in DOCUMENT_KEYS], "n_bytes", "sha256")

@@ -42,10 +42,11 @@ def run_request_stream(spark: SparkSession, data_dir: str, table: str = "run_req
     return spark.readStream.schema(RUN_SCHEMA).option("maxFilesPerTrigger", 1).parquet(path)
 
 
-def _drain(stream: DataFrame, handle: Callable[[DataFrame, int], None], work_dir: str) -> None:
+def drain(stream: DataFrame, handle: Callable[[DataFrame, int], None], work_dir: str, mode: str = "append") -> None:
     """Pass every available micro-batch to ``handle``; progress is kept in ``work_dir``."""
     query = (
-        stream.writeStream.foreachBatch(handle)
+        stream.writeStream.outputMode(mode)
+        .foreachBatch(handle)
         .option("checkpointLocation", f"{work_dir}/_checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -70,7 +71,7 @@ def stream_manifest_routing(spark: SparkSession, data_dir: str, work_dir: str |
             f"{out}/batch={batch_id}"
         )
 
-    _drain(run_request_stream(spark, data_dir), route, work_dir)
+    drain(run_request_stream(spark, data_dir), route, work_dir)
     if not path_exists(spark, out):
         return spark.createDataFrame([], schema).drop("batch")
     return spark.read.schema(schema).parquet(out).drop("batch")
@@ -120,7 +121,7 @@ class RunStream:
 
     def drain(self, handle: Callable[[RunPlan, DataFrame], DataFrame]) -> None:
         """Handle all available run requests, then look once more at the runs that still wait."""
-        _drain(run_request_stream(self.spark, self.data_dir), lambda batch, i: self.step(f"batch-{i}", batch, handle), self.work_dir)
+        drain(run_request_stream(self.spark, self.data_dir), lambda batch, i: self.step(f"batch-{i}", batch, handle), self.work_dir)
         self.step(f"again-{uuid.uuid4().hex[:12]}", None, handle)
 
 

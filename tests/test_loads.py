@@ -4,9 +4,11 @@ from pyspark.sql import functions as F
 
 from tests import brute
 from gridmill import jobs
-from gridmill.config import STORED_PRICE_COLUMNS
+from gridmill.config import LOOKUP_COLUMNS, STORED_PRICE_COLUMNS
 from gridmill.plans.runs import RunPlan
 from gridmill.plans.state import FinalState
+from gridmill.session import new_work_dir
+from gridmill.sinks.versions import VersionedStore
 from gridmill.sources.landed import LandedInputs
 
 
@@ -66,3 +68,38 @@ def test_sf0001_counts_per_type(spark, sf_small):
     got = {(r.Type, r.DateAsOf): r.n for r in jobs.price_rows_per_type(spark, sf_small).collect()}
     assert sum(got.values()) == jobs.ingest_runs(spark, sf_small).count()
     assert all(n > 0 for n in got.values())
+
+
+def test_separate_loads_write_the_tables_of_the_ingest(spark, data_root):
+    for name in ("sf0.001", "odd"):
+        folder, location = f"{data_root}/{name}", new_work_dir(spark, "test-loads")
+        store = VersionedStore(spark, location)
+        final = FinalState(RunPlan(LandedInputs(spark, folder)))
+        jobs.load_lookup_workbook(spark, folder, location)
+        lookups = Counter((t, tuple(r)) for t in LOOKUP_COLUMNS for r in store.scan(t).collect())
+        assert lookups == Counter((r.target, tuple(r.cells)) for r in final.lookups.collect())
+        assert _as_rows(store.scan("prices")) == _as_rows(spark.read.parquet(f"{folder}/price_store.parquet"))
+        jobs.load_price_workbooks(spark, folder, location)
+        last = {}
+        for r in final.plan.valid_runs.join(final.plan.files.where("route = 'workbook'"), "request_id").collect():
+            last[r.type] = max(last.get(r.type, (r.requested_at, r.request_id)), (r.requested_at, r.request_id))
+        rows = [r for r in jobs.clean_price_rows(spark, folder).collect() if r.route == "workbook" and last[r.Type][1] == r.request_id]
+        loaded = Counter(tuple(r[c] for c in STORED_PRICE_COLUMNS) for r in rows)
+        assert _as_rows(store.scan("prices").where(F.col("Type").isin(list(last)))) == loaded
+        jobs.load_price_csvs(spark, folder, location)
+        assert _as_rows(store.scan("prices")) == _as_rows(final.prices)
+
+
+def test_a_run_without_a_needed_sheet_writes_nothing(spark, sf_small):
+    """Made-up case: every listing lacks the exclusions sheet."""
+    folder = new_work_dir(spark, "test-missing-sheet")
+    for name in ("run_requests", "item_metadata", "sheet_listings", "sheet_ranges", "csv_files", "price_store", "trader_store", "exclusion_store"):
+        rows = spark.read.parquet(f"{sf_small}/{name}.parquet")
+        if name == "sheet_listings":
+            rows = rows.withColumn("body", F.replace("body", F.lit("SycodeToExclude"), F.lit("Other")))
+        rows.write.parquet(f"{folder}/{name}.parquet")
+    location = new_work_dir(spark, "test-loads")
+    assert jobs.load_lookup_workbook(spark, folder, location).isEmpty()
+    store = VersionedStore(spark, location)
+    assert Counter(store.scan("traders").collect()) == Counter(spark.read.parquet(f"{folder}/trader_store.parquet").collect())
+    assert store.scan("pricing_days").isEmpty()

@@ -75,16 +75,6 @@ def test_stored_table_reports(spark, sf_small):
         assert rid is not None or t in store_types
 
 
-def test_land_documents_lists_every_needed_address(spark, sf_small):
-    landed = jobs.land_documents(spark, sf_small).collect()
-    locs = jobs.request_locations(spark, sf_small).collect()
-    assert Counter((r.request_id, r.item_id, r.kind) for r in landed) == Counter((r.request_id, r.item_id, r.kind) for r in locs)
-    bodies = {(r["request_id"], r["item_id"]): r["body"] for r in brute.table(sf_small, "item_metadata")}
-    for r in landed:
-        if r.kind == "metadata" and (r.request_id, r.item_id) in bodies:
-            assert r.landed and r.n_bytes == len(bodies[(r.request_id, r.item_id)].encode("utf-8"))
-
-
 def test_excluded_securities_in_prices(spark, sf_small):
     prices = jobs.ingest_runs(spark, sf_small).collect()
     state = jobs.rebuild_lookup_state(spark, sf_small).collect()
