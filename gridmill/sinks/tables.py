@@ -153,8 +153,9 @@ class TableStore:
             self._ordered(df, table).write.insertInto(self.name(table), overwrite=False)
 
     def truncate(self, table: str) -> None:
-        """Remove every row and keep the table."""
-        self.spark.sql(f"TRUNCATE TABLE {self.name(table)}")
+        """Remove every row and keep the table; one without rows is not touched."""
+        if not self.is_empty(table):
+            self.spark.sql(f"TRUNCATE TABLE {self.name(table)}")
 
     def full_refresh(self, df: DataFrame, table: str) -> None:
         """Make ``table`` equal ``df`` exactly, creating it if needed."""
