@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridmill.llm.text import fold_case, mix, shingles, slices, text_bytes, word_hashes
@@ -153,7 +153,8 @@ def _verified(pairs: DataFrame, docs: DataFrame, least: float) -> DataFrame:
             keep = pa.array([aligned_similarity(a, b, least) >= least for a, b in zip(*runs)], pa.bool_())
             yield batch.select(["a", "b"]).filter(keep)
 
-    texts = docs.select("doc_id", "text")
+    named = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    texts = docs.select("doc_id", "text").join(named, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     with_a = pairs.join(texts.toDF("a", "text_a"), "a")
     return with_a.join(texts.toDF("b", "text_b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(verify, "a long, b long")
 
@@ -212,18 +213,30 @@ def _open_pairs(docs: DataFrame, grouped: DataFrame, least: float) -> DataFrame:
     between = rarest.groupBy("run").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("run")
     members = write_table(rarest.join(write_table(between, "open-runs"), "run"), "open-members")
     # The shorter document of a pair needs fewer of its runs; equal ones go by doc_id.
-    shorter = members.where(F.col("at") <= F.col("n") - F.ceil(2 * least / (1 + least) * F.col("n") - 1e-9))
+    shorter = members.where(F.col("at") <= F.col("n") - F.ceil(2 * least / (1 + least) * F.col("n") - 1e-9)).withColumn("size", _size_class("n"))
+    # What is left of a document after a run bounds how long a shorter partner can be that it first shares this run with.
+    longest = F.least(F.floor((1 + least) / least * (F.col("n") - F.col("at")) + 1e-6).cast("int") - F.col("n"), F.col("n"))
+    fewest = F.ceil(least * F.col("n") - 1e-6).cast("int")
+    partners = members.withColumn("longest", longest).where(F.col("longest") >= fewest)
+    partners = partners.withColumn("size", F.explode(F.sequence(_size_class(fewest), _size_class("longest"))))
     # Groups are paired first, so members of one large group never meet each other.
-    mine, theirs = (t.select("run", F.col("group").alias(c)).distinct() for t, c in ((shorter, "group"), (members, "group_b")))
-    meeting = write_table(mine.join(theirs, "run").where("group != group_b"), "meeting-groups")
+    mine = shorter.groupBy("run", "size", "group").agg(F.min("n").alias("shortest"))
+    theirs = partners.groupBy("run", "size", F.col("group").alias("group_b")).agg(F.max("longest").alias("longest"))
+    meeting = mine.join(theirs, ["run", "size"]).where("group != group_b and shortest <= longest").drop("shortest")
     other = members.toDF(*(c if c == "run" else f"{c}_b" for c in members.columns))
     needed = F.ceil(least / (1 + least) * (F.col("n") + F.col("n_b")) - 1e-9)
     fits = (F.col("at") <= F.col("n") - needed) & (F.col("at_b") <= F.col("n_b") - needed)
     in_order = F.struct("n", "doc_id") < F.struct(F.col("n_b").alias("n"), F.col("doc_id_b").alias("doc_id"))
-    pairs = shorter.join(meeting, ["run", "group"]).join(other, ["run", "group_b"]).where(fits & in_order)
+    near = shorter.join(write_table(meeting, "meeting-groups"), ["run", "size", "group"]).where("n <= longest")
+    pairs = near.join(other, ["run", "group_b"]).where(fits & in_order)
     return pairs.select(F.least("doc_id", "doc_id_b").alias("a"), F.greatest("doc_id", "doc_id_b").alias("b")).distinct()
 
 
+def _size_class(n: Column | str) -> Column:
+    """Numbers of runs that differ by about two percent at most share a class."""
+    return F.floor(F.log(n) / math.log(1.02)).cast("int")
+
+
 def near_duplicate_groups(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """Group documents that share at least ``least`` of their five-word runs in the same order.
 
@@ -252,13 +265,12 @@ def near_duplicate_groups(docs: DataFrame, least: float = 0.8) -> DataFrame:
     leaders = write_table(leaders.select("key", F.explode("leaders").alias("leader")), "leaders")
     pairs = members.join(leaders, "key").where("doc_id != leader").select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b"))
     pairs = write_table(pairs.distinct(), "compared-pairs")
-    alike = _verified(pairs, docs.dropDuplicates(["doc_id"]), least)
+    alike = _verified(pairs, docs, least)
     copies = sketched.join(same, "whole").where("doc_id != first_id").select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
     groups = connected_components(alike.union(copies))
     grouped = same.join(groups, F.col("first_id") == F.col("node"), "left").select(F.col("first_id").alias("doc_id"), F.coalesce("component", "first_id").alias("group"))
     missed = write_table(_open_pairs(docs.where("doc_id is not null"), grouped, least).join(pairs, ["a", "b"], "left_anti"), "open-pairs")
-    named = missed.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    alike = _verified(missed, docs.join(named, "doc_id", "left_semi").dropDuplicates(["doc_id"]), least)
+    alike = _verified(missed, docs, least)
     groups = connected_components(groups.toDF("a", "b").union(alike))
     labelled = sketched.select("doc_id").join(groups, F.col("doc_id") == F.col("node"), "left").select(
         "doc_id", F.coalesce("component", "doc_id").alias("group_id")
