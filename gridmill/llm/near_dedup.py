@@ -153,7 +153,8 @@ def _verified(pairs: DataFrame, docs: DataFrame, least: float) -> DataFrame:
             keep = pa.array([aligned_similarity(a, b, least) >= least for a, b in zip(*runs)], pa.bool_())
             yield batch.select(["a", "b"]).filter(keep)
 
-    named = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    # Written first, so that Spark sees its size: few ids go to the texts, which then need not all be shuffled.
+    named = write_table(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "named-documents")
     texts = docs.select("doc_id", "text").join(named, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     with_a = pairs.join(texts.toDF("a", "text_a"), "a")
     return with_a.join(texts.toDF("b", "text_b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(verify, "a long, b long")
