@@ -72,10 +72,35 @@ def refresh_existing_tables(
     for runs in (requests.where(F.col("requested_at") < F.lit(split)), None):
         store, totals = run_ingest(spark, data_dir, location=location, runs=runs)
         _log_totals(totals)
+    return _stored_cells(store)
+
+
+def _stored_cells(store: VersionedStore) -> DataFrame:
+    """Every row of the four stored tables as table and cells."""
     prices = store.scan(PRICES).select(F.lit(PRICES).alias("table"), F.array(*STORED_PRICE_COLUMNS).alias("cells"))
     return prices.union(_read_lookups(store))
 
 
+def withdraw_runs(spark: SparkSession, data_dir: str, request_ids: list[int] | None = None, location: str | None = None) -> DataFrame:
+    """Take wrongly submitted runs back: the stored tables as if these runs had never been applied.
+
+    All runs are ingested first, continuing the store at ``location`` if there is one. By default the latest
+    valid run of each desk is withdrawn. Returns every row of the four stored tables as table and cells.
+    """
+    plan = _plan(spark, data_dir)
+    store = VersionedStore(spark, location or new_work_dir(spark, "withdrawals"))
+    job = Ingest(plan, store)
+    job.seed()
+    job.apply()
+    if request_ids is None:
+        valid = plan.landed.runs.join(plan.valid_runs.select("request_id"), "request_id", "left_semi")
+        runs = valid.groupBy("desk").agg(F.max_by("request_id", F.struct("requested_at", "request_id")).alias("request_id"))
+    else:
+        runs = spark.createDataFrame([(i,) for i in request_ids], "request_id bigint")
+    job.withdraw(runs)
+    return _stored_cells(store)
+
+
 def ingest_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored price table after every run is applied in requested_at order.
 

@@ -21,10 +21,12 @@ from pyspark.sql import functions as F
 
 from gridmill.config import LOOKUP_COLUMNS, STORED_PRICE_COLUMNS
 from gridmill.plans.runs import RunPlan
+from gridmill.session import write_table
 from gridmill.sinks.versions import PRICES, VersionedStore
 
 WRITERS = "writers"  # unit ('price:<Type>' or 'lookup'), request_id, requested_at
 APPLIED = "applied_runs"  # request_id, requested_at, valid: progress of the run-by-run ingest
+WITHDRAWN = "withdrawn_runs"  # request_id of runs that were taken back
 WRITERS_SCHEMA = "unit string, request_id bigint, requested_at timestamp"
 APPLIED_SCHEMA = "request_id bigint, requested_at timestamp, valid boolean"
 LOOKUP_UNIT = "lookup"
@@ -109,19 +111,21 @@ class Ingest:
         """Fill a new store; one that has tables stays as it is."""
         if self.store.exists(PRICES):
             return
-        landed = self.plan.landed
-        days = ", ".join(f"{c} string" for c in LOOKUP_COLUMNS["pricing_days"])
         self.store.commit(
             {
-                PRICES: landed.price_store,
-                "traders": landed.trader_store,
-                "exclusions": landed.exclusion_store,
-                "pricing_days": self.spark.createDataFrame([], days),
+                PRICES: self.plan.landed.price_store,
+                **self._first_lookups(),
                 WRITERS: self.spark.createDataFrame([], WRITERS_SCHEMA),
                 APPLIED: self.spark.createDataFrame([], APPLIED_SCHEMA),
             }
         )
 
+    def _first_lookups(self) -> dict[str, DataFrame]:
+        """The lookup tables as they were before all runs."""
+        landed = self.plan.landed
+        days = ", ".join(f"{c} string" for c in LOOKUP_COLUMNS["pricing_days"])
+        return {"traders": landed.trader_store, "exclusions": landed.exclusion_store, "pricing_days": self.spark.createDataFrame([], days)}
+
     def pending_runs(self) -> DataFrame:
         applied = self.store.scan(APPLIED).select("request_id")
         return self.plan.landed.runs.select("request_id", "requested_at").join(applied, "request_id", "left_anti")
@@ -169,8 +173,40 @@ class Ingest:
         """
         self._commit(*self._price_changes(self.plan.landed.runs, route))
 
-    def _price_changes(self, runs: DataFrame, route: str | None = None) -> tuple[DataFrame, dict[str, DataFrame]]:
-        """The new writers of Types among ``runs``, and the price rows that these put in the table."""
+    def withdraw(self, runs: DataFrame) -> None:
+        """Restore the stored tables as if some runs (request_id) had never been applied, in one step.
+
+        Only what such a run wrote last changes: it goes back to the last remaining run that loads it, else
+        to what was there before all runs. Invalid and unknown runs are left out, and so are runs withdrawn
+        before. Withdrawn runs still count as applied, so no later call applies them again.
+        """
+        plan = self.plan
+        earlier = self.store.scan(WITHDRAWN) if self.store.exists(WITHDRAWN) else self.spark.createDataFrame([], "request_id bigint")
+        withdrawn = plan.valid_runs.join(runs.select("request_id"), "request_id", "left_semi").select("request_id")
+        withdrawn = write_table(withdrawn.join(earlier, "request_id", "left_anti"), "withdrawn-runs")
+        if withdrawn.isEmpty():
+            return
+        applied = self.store.scan(APPLIED).where("valid").select("request_id")
+        left = applied.join(withdrawn.union(earlier), "request_id", "left_anti")
+        recorded = self.store.scan(WRITERS)
+        undone = recorded.join(withdrawn, "request_id", "left_semi").select("unit")
+        units = {r["unit"] for r in undone.collect()}  # at most one for each Type and one for the lookup tables
+        types = {u.removeprefix(PRICE_UNIT_PREFIX) for u in units - {LOOKUP_UNIT}}
+
+        loads = write_table(self._last_loads(left).join(undone, "unit", "left_semi"), "remaining-loads")
+        writers = loads.select(*recorded.columns)
+        first = plan.landed.price_store.join(undone.join(loads, "unit", "left_anti"), F.concat(F.lit(PRICE_UNIT_PREFIX), "Type") == F.col("unit"), "left_semi")
+        replaced = {PRICES: self._loaded_rows(loads).unionByName(first.select(*STORED_PRICE_COLUMNS))} if types else {}
+        if LOOKUP_UNIT in units:
+            last = self._last_lookup(left).persist()
+            replaced |= self._loaded_lookups(last) if last.take(1) else self._first_lookups()
+            writers = writers.unionByName(last.select(*recorded.columns))
+        if units:
+            replaced[WRITERS] = recorded.join(undone, "unit", "left_anti").select(*recorded.columns).unionByName(writers)
+        self.store.commit(replaced, {WITHDRAWN: withdrawn}, dropped_types=types)
+
+    def _last_loads(self, runs: DataFrame, route: str | None = None) -> DataFrame:
+        """For each Type that valid ones of ``runs`` load, the last such run and the route that wins."""
         plan = self.plan
         valid = plan.valid_runs.join(runs.select("request_id"), "request_id", "left_semi").select("request_id", "requested_at")
         if route:
@@ -178,29 +214,42 @@ class Ingest:
         else:
             touched = plan.touched_types.select("request_id", "type", F.when(F.col("from_csv"), "csv").otherwise("workbook").alias("route"))
         loads = touched.join(valid, "request_id").withColumn("unit", F.concat(F.lit(PRICE_UNIT_PREFIX), F.col("type")))
-        best = winners(loads.select("unit", "request_id", "requested_at", "type", "route"), "unit")
+        return winners(loads.select("unit", "request_id", "requested_at", "type", "route"), "unit")
+
+    def _loaded_rows(self, loads: DataFrame) -> DataFrame:
+        """The price rows of these loads (request_id, type, route)."""
+        keys = loads.select("request_id", F.col("type").alias("Type"), "route")
+        return self.plan.clean_price_rows.join(keys, ["request_id", "Type", "route"], "left_semi").select(*STORED_PRICE_COLUMNS)
+
+    def _last_lookup(self, runs: DataFrame) -> DataFrame:
+        """The last valid one of ``runs`` with a lookup file, at most one row."""
+        loads = self.plan.lookup_runs.join(runs.select("request_id"), "request_id", "left_semi").withColumn("unit", F.lit(LOOKUP_UNIT))
+        return winners(loads.select("unit", "request_id", "requested_at"), "unit")
+
+    def _loaded_lookups(self, run: DataFrame) -> dict[str, DataFrame]:
+        """The lookup tables that one run loads."""
+        batches = self.plan.lookup_batches.join(run.select("request_id"), "request_id", "left_semi")
+        tables = {}
+        for target, cols in LOOKUP_COLUMNS.items():
+            rows = batches.where(F.col("target") == target).select(F.explode("rows").alias("cells"))
+            tables[target] = rows.select(*[F.col("cells")[i].alias(c) for i, c in enumerate(cols)])
+        return tables
+
+    def _price_changes(self, runs: DataFrame, route: str | None = None) -> tuple[DataFrame, dict[str, DataFrame]]:
+        """The new writers of Types among ``runs``, and the price rows that these put in the table."""
+        best = self._last_loads(runs, route)
         newer = _newer_than_recorded(best, self.store.scan(WRITERS), or_same=route == "csv").persist()
         writers = newer.select("unit", "request_id", "requested_at")
         if not newer.take(1):
             return writers, {}
-        rows = plan.clean_price_rows.join(newer.select("request_id", F.col("type").alias("Type"), "route"), ["request_id", "Type", "route"], "left_semi")
+        rows = self._loaded_rows(newer)
         # A valid run has rows for every Type that it loads.
         return writers, {PRICES: self._changed(rows) if self.keep_unchanged else rows}
 
     def _lookup_changes(self, runs: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
         """The new writer of the lookup tables among ``runs``, at most one, and its tables."""
-        plan = self.plan
-        loads = plan.lookup_runs.join(runs.select("request_id"), "request_id", "left_semi").withColumn("unit", F.lit(LOOKUP_UNIT))
-        best = winners(loads.select("unit", "request_id", "requested_at"), "unit")
-        newer = _newer_than_recorded(best, self.store.scan(WRITERS)).persist()
-        if not newer.take(1):
-            return newer, {}
-        batches = plan.lookup_batches.join(newer.select("request_id"), "request_id", "left_semi")
-        tables = {}
-        for target, cols in LOOKUP_COLUMNS.items():
-            rows = batches.where(F.col("target") == target).select(F.explode("rows").alias("cells"))
-            tables[target] = rows.select(*[F.col("cells")[i].alias(c) for i, c in enumerate(cols)])
-        return newer, tables
+        newer = _newer_than_recorded(self._last_lookup(runs), self.store.scan(WRITERS)).persist()
+        return newer, self._loaded_lookups(newer) if newer.take(1) else {}
 
     def _commit(self, writers: DataFrame, replaced: dict[str, DataFrame], added: dict[str, DataFrame] | None = None) -> None:
         if replaced:

@@ -28,6 +28,27 @@ def test_two_calls_on_one_store_equal_one(spark, sf_small):
     assert sorted(list(r) for r in store.scan(PRICES).collect()) == sorted(r for _, r in prices)
 
 
+def test_withdrawn_runs_leave_no_trace(spark, sf_small):
+    requests = spark.read.parquet(f"{sf_small}/run_requests.parquet")
+    valid = {r.request_id for r in jobs.validate_run_inputs(spark, sf_small).collect() if r.valid}
+    latest = {}
+    for r in sorted(requests.collect(), key=lambda r: (r.requested_at, r.request_id)):
+        if r.request_id in valid:
+            latest[r.desk] = r.request_id
+    without = requests.where(~requests.request_id.isin(list(latest.values())))
+    store, _ = jobs.run_ingest(spark, sf_small, runs=without)
+    wanted = rows(jobs._stored_cells(store))
+    location = new_work_dir(spark, "withdrawn")
+    assert rows(jobs.withdraw_runs(spark, sf_small, location=location)) == wanted
+    # Withdrawn runs are not applied again; withdrawing them again, or unknown runs, changes nothing.
+    assert rows(jobs.withdraw_runs(spark, sf_small, [*latest.values(), -1], location)) == wanted
+    # Without any run, everything is as it was before the first one.
+    left = jobs.withdraw_runs(spark, sf_small, [r.request_id for r in requests.collect()], location)
+    stored = {"prices": "price_store", "traders": "trader_store", "exclusions": "exclusion_store"}
+    first = [(t, list(r)) for t, name in stored.items() for r in spark.read.parquet(f"{sf_small}/{name}.parquet").collect()]
+    assert rows(left) == sorted(first)
+
+
 @pytest.mark.parametrize("mode", ["static", "dynamic"])
 @pytest.mark.parametrize("reopened", [False, True])
 def test_drop_partitions(spark, sf_small, mode, reopened):
