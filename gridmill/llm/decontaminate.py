@@ -1,8 +1,11 @@
 """Find training documents that contain a passage of a benchmark, also an edited or paraphrased one.
 
-All runs of three words of a test item are its seeds. Where a seed occurs in a document and enough of
-the item's words stand around that place, Smith-Waterman alignment compares both. The benchmark is small
-and travels to the tasks; documents never move.
+The seeds of a test item are its runs of three words. A rare seed, one that few items have, joins the place
+in a document where it occurs with these items. A seed that many items have, such as the stem of a question,
+says little: it joins only the items whose rarer words stand around that place in the number that any
+sufficient alignment needs, so no copy is lost and a common stem costs little. Where enough of an
+item's words stand around a joined place, Smith-Waterman alignment compares both. The benchmark is small and
+travels to the tasks; documents never move.
 """
 
 from __future__ import annotations
@@ -19,6 +22,9 @@ from gridmill.llm.text import fold_case, shingles, slices, text_bytes, word_hash
 
 SEED_WORDS = 3
 
+#: A seed that more items have is common: the words around it choose among them.
+RARE_SEED_ITEMS = 16
+
 #: Benchmark text that may travel to every task.
 MOST_BENCHMARK_BYTES = 64 << 20
 
@@ -64,10 +70,18 @@ def most_matches(item: np.ndarray, places: np.ndarray) -> np.ndarray:
     return present @ counts
 
 
+def _spread(low: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """The numbers from each ``low`` on, ``n`` of them, in one array."""
+    return np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
+
+
 class Items:
-    """The words of all test items and where each run of words occurs in them."""
+    """The words of all test items and where each run of words occurs in them.
 
-    def __init__(self, ids: list, texts: pa.Array):
+    ``least``: alignment score from which an item counts as contained.
+    """
+
+    def __init__(self, ids: list, texts: pa.Array, least: float):
         self.ids, self.words = [], []
         for a, words, first in _words(texts):
             for k, (i, j) in enumerate(zip(first, first[1:])):
@@ -81,12 +95,65 @@ class Items:
         at = np.arange(len(runs)) - np.repeat(first[:-1], np.diff(first))
         order = np.argsort(runs, kind="stable")
         self.runs, self.of, self.at = runs[order], of[order], at[order]
-
-    def matches(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a position in ``runs`` and a seed with the same words."""
+        # How far from a seed the text may lie that one of its items is aligned with.
+        new = np.flatnonzero(np.concatenate(([True], self.runs[1:] != self.runs[:-1]))[: len(self.runs)])
+        if len(new):
+            longest = np.maximum.reduceat(sizes[self.of], new)
+            self.reach = np.repeat(2 * longest + 8, np.diff(np.append(new, len(self.runs))))
+        self._index_rare_words(flat, sizes, np.minimum(least * sizes, LONG_MATCH * MATCH))
+
+    def _index_rare_words(self, flat: np.ndarray, sizes: np.ndarray, needed: np.ndarray) -> None:
+        """Sort the rarer words of all items, and note how many of them a copy of each item has at least.
+
+        An alignment needs ``needed`` matching words. An item's commonest words, up to half of that, are left
+        out; the rest must come from the others.
+        """
+        of = np.repeat(np.arange(len(sizes)), sizes)
+        order = np.lexsort((of, flat[: len(of)]))
+        word, of = flat[order], of[order]
+        new = np.flatnonzero(np.concatenate(([True], (word[1:] != word[:-1]) | (of[1:] != of[:-1])))[: len(word)])
+        count = np.diff(np.append(new, len(word)))
+        word, of = word[new], of[new]
+        _, which, n_items = np.unique(word, return_inverse=True, return_counts=True)
+        order = np.lexsort((-n_items[which], of))
+        total = np.cumsum(count[order])
+        start = np.searchsorted(of[order], of[order])
+        total -= (total - count[order])[start]  # counted within the item
+        common = np.zeros(len(word), bool)
+        common[order] = total <= needed[of[order]] / 2
+        self.still_needed = needed - np.bincount(of[common], count[common], len(sizes))
+        self.rare_words, self.rare_of, self.rare_count = word[~common], of[~common], count[~common]
+
+    def around(self, words: np.ndarray) -> np.ndarray:
+        """The items, in order, that a text with these words can contain."""
+        seen = np.unique(words)
+        low = np.searchsorted(self.rare_words, seen)
+        found = _spread(low, np.searchsorted(self.rare_words, seen, "right") - low)
+        items, which = np.unique(self.rare_of[found], return_inverse=True)
+        return items[np.bincount(which, self.rare_count[found], len(items)) >= self.still_needed[items] - 1e-6]
+
+    def matches(self, runs: np.ndarray, at: np.ndarray, doc: np.ndarray, words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a position in ``runs`` and a seed with the same words that its surroundings don't rule out.
+
+        ``at``: where each run starts in ``words``; ``doc``: its text, which starts at ``first[doc]``.
+        """
         low, high = np.searchsorted(self.runs, runs), np.searchsorted(self.runs, runs, "right")
-        n = high - low
-        return np.repeat(np.arange(len(runs)), n), np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
+        rare = np.flatnonzero(high - low <= RARE_SEED_ITEMS)
+        n = (high - low)[rare]
+        places, seeds = [np.repeat(rare, n)], [_spread(low[rare], n)]
+        common = np.flatnonzero(high - low > RARE_SEED_ITEMS)
+        # Common seeds close to each other share one look at the words around them.
+        block = np.flatnonzero(np.diff(doc[common]).astype(bool) | np.diff(at[common] // 64).astype(bool)) + 1
+        for close in np.split(common, block) if len(common) else ():
+            reach = self.reach[low[close]].max()
+            start, end = max(first[doc[close[0]]], at[close[0]] - reach), min(first[doc[close[0]] + 1], at[close[-1]] + reach)
+            possible = self.around(words[start:end])
+            for k in close if len(possible) else ():
+                of = self.of[low[k] : high[k]]
+                begin = np.searchsorted(of, possible)
+                seeds.append(low[k] + _spread(begin, np.searchsorted(of, possible, "right") - begin))
+                places.append(np.full(len(seeds[-1]), k))
+        return np.concatenate(places), np.concatenate(seeds)
 
 
 def _maybe(runs: np.ndarray, table: np.ndarray) -> np.ndarray:
@@ -100,12 +167,12 @@ def _flags(runs: np.ndarray) -> np.ndarray:
     return table
 
 
-def _items(benchmark: DataFrame) -> Items:
+def _items(benchmark: DataFrame, least: float) -> Items:
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     if size > MOST_BENCHMARK_BYTES:
         raise ValueError(f"the benchmark has {size} bytes of text; split it into parts of {MOST_BENCHMARK_BYTES}")
     rows = benchmark.select("item_id", "text").where("text is not null").collect()
-    return Items([r["item_id"] for r in rows], pa.array([r["text"] for r in rows], pa.string()))
+    return Items([r["item_id"] for r in rows], pa.array([r["text"] for r in rows], pa.string()), least)
 
 
 def _search(items: Items, texts: pa.Array, least: float) -> list[tuple[int, int, float]]:
@@ -117,10 +184,10 @@ def _search(items: Items, texts: pa.Array, least: float) -> list[tuple[int, int,
     for before, words, first in _words(texts):
         runs, start = shingles(words, first, SEED_WORDS)
         maybe = _maybe(runs, table)
-        at, seed = items.matches(runs[maybe])
-        at = maybe[at]
-        doc = np.searchsorted(start, at, "right") - 1
-        found += _aligned(items, words, first, doc, at - start[doc] + first[doc], seed, before, least)
+        doc = np.searchsorted(start, maybe, "right") - 1
+        at = maybe - start[doc] + first[doc]
+        place, seed = items.matches(runs[maybe], at, doc, words, first)
+        found += _aligned(items, words, first, doc[place], at[place], seed, before, least)
     return found
 
 
@@ -132,7 +199,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.6) -> Dat
     empty texts match nothing. An item shorter than three words must occur as a document of its own. Rows
     that repeat a doc_id are searched each.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(_items(benchmark))
+    shared = docs.sparkSession.sparkContext.broadcast(_items(benchmark, least))
     item_type = to_arrow_type(benchmark.schema["item_id"].dataType)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,7 +215,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.6) -> Dat
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.6) -> DataFrame:
     """The rows of ``docs`` that contain no test item, with all their columns."""
-    shared = docs.sparkSession.sparkContext.broadcast(_items(benchmark))
+    shared = docs.sparkSession.sparkContext.broadcast(_items(benchmark, least))
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from gridmill.llm import queries
+from gridmill.llm import decontaminate, queries
 from gridmill.llm.decontaminate import align, drop_leaks, find_leaks
 from gridmill.llm.encoders import load_encoder
 from gridmill.llm.packing import pack_documents, plan_sequences
@@ -89,6 +89,21 @@ def test_leaks_of_a_long_part_of_an_item(spark):
     assert {(r.doc_id, r.item_id) for r in find_leaks(docs, benchmark).collect()} == {(0, 7), (1, 8), (2, 8)}
 
 
+def test_leaks_of_items_with_a_common_stem(spark, monkeypatch):
+    stem = words(1, 12)
+    items = [stem + words(50 + i, 5 + i % 30) for i in range(60)] + [stem, stem * 2, words(1, 12)[:2]]
+    edited = [[w if i % 4 else "other" for i, w in enumerate(item)] for item in items[:60]]
+    texts = [words(200 + i, 70) + text + words(300 + i, 70) for i, text in enumerate([*edited, *items, stem[:8], stem[3:]])]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    found = {tuple(r) for r in find_leaks(docs, benchmark).collect()}
+    assert {(i, i) for i in range(60)} | {(60 + i, i) for i in range(62)} <= {(d, i) for d, i, _ in found}
+    # With no seed counted as common, every item of every seed is aligned.
+    every = decontaminate.Items(list(range(len(items))), pa.array([" ".join(t) for t in items]), 0.6)
+    monkeypatch.setattr(decontaminate, "RARE_SEED_ITEMS", 10**9)
+    assert found == set(decontaminate._search(every, pa.array([" ".join(t) for t in texts]), 0.6))
+
+
 def test_leaks_of_whole_items(spark, sf_mid):
     docs, items = (spark.read.parquet(f"{sf_mid}/{t}.parquet").collect() for t in ("documents", "benchmark"))
     wanted = {(d.doc_id, i.item_id) for d in docs for i in items if i.text in d.text}
