@@ -30,7 +30,7 @@ WIDTH = 5
 SKETCHES = 12
 
 #: Counters for how common runs are. Runs in the same counter count together, which costs time only.
-_COUNTER_BITS = 20
+_COUNTER_BITS = 18
 
 
 def _runs(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -234,8 +234,8 @@ def _open_pairs(docs: DataFrame, grouped: DataFrame, least: float) -> DataFrame:
 
 
 def _size_class(n: Column | str) -> Column:
-    """Numbers of runs that differ by about two percent at most share a class."""
-    return F.floor(F.log(n) / math.log(1.02)).cast("int")
+    """Numbers of runs that differ by about five percent at most share a class."""
+    return F.floor(F.log(n) / math.log(1.05)).cast("int")
 
 
 def near_duplicate_groups(docs: DataFrame, least: float = 0.8) -> DataFrame:
