@@ -95,6 +95,7 @@ class DocumentLanding:
         tasks = partitions or self.spark.sparkContext.defaultParallelism
         for batch in range(batches):
             part = missing.where(F.pmod(F.xxhash64(*DOCUMENT_KEYS), F.lit(batches)) == batch).repartition(tasks, "request_id", "item_id")
+            part = part.sortWithinPartitions("request_id", "item_id")  # an opener meets the documents of a run together
             rows = part.mapInArrow(open_all, LANDED_SCHEMA)
             # The marker that Spark writes last makes the batch count.
             rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(f"{self.folder}/batch-{uuid.uuid4().hex}")
