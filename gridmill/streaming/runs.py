@@ -21,25 +21,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmill.operators.manifest import manifest_files, with_manifest
-from gridmill.plans.runs import RUN_COLUMNS, RunPlan
+from gridmill.plans.runs import ALL_RESPONSES, RUN_COLUMNS, RunPlan
 from gridmill.plans.state import Ingest
-from gridmill.session import new_work_dir, path_exists
+from gridmill.session import input_listing, new_work_dir, path_exists
 from gridmill.sinks.versions import PRICES, VersionedStore
 from gridmill.sources.landed import LandedInputs
 
+#: Each micro-batch reads the response tables, so files that have arrived are taken together up to this size.
+STEP_BYTES = 1 << 30
+
 RUN_SCHEMA = (
     "request_id bigint, desk string, business_date date, requested_at timestamp, attempt int, input1 string, as_of string"
 )
 
 
 def run_request_stream(spark: SparkSession, data_dir: str, table: str = "run_requests") -> DataFrame:
-    """The run-request table read as a file stream, one file per trigger.
+    """The run-request table read as a file stream.
 
     The bracket makes the path a pattern: a file stream only accepts a single file that way, and a
     table's folder matches as well.
     """
     path = f"{data_dir.rstrip('/')}/{table}.parque[t]"
-    return spark.readStream.schema(RUN_SCHEMA).option("maxFilesPerTrigger", 1).parquet(path)
+    return spark.readStream.schema(RUN_SCHEMA).option("maxBytesPerTrigger", STEP_BYTES).parquet(path)
 
 
 def drain(stream: DataFrame, handle: Callable[[DataFrame, int], None], work_dir: str, mode: str = "append") -> None:
@@ -90,6 +93,12 @@ class RunStream:
         self.data_dir = data_dir
         self.work_dir = work_dir
         self.done_schema = done_schema
+        self._looked_at: tuple | None = None
+
+    def _responses(self) -> tuple:
+        """A fingerprint of the responses that have landed."""
+        landed = LandedInputs(self.spark, self.data_dir)
+        return input_listing(self.spark, [landed.path(t) for t in ALL_RESPONSES if t != "run_requests"])
 
     def _steps(self, kind: str, schema: str) -> DataFrame:
         path = f"{self.work_dir}/{kind}"
@@ -110,6 +119,7 @@ class RunStream:
         """
         if batch is not None:
             batch.select(*RUN_COLUMNS).write.mode("overwrite").parquet(f"{self.work_dir}/seen/step={name}")
+        self._looked_at = self._responses()
         handled = self._steps("done", self.done_schema).where(F.col("step") != name).select("request_id")
         seen = self._steps("seen", RUN_SCHEMA).select(*RUN_COLUMNS).dropDuplicates(["request_id"])
         runs = seen.join(handled, "request_id", "left_anti").checkpoint(eager=True)
@@ -120,9 +130,10 @@ class RunStream:
         plan.release()
 
     def drain(self, handle: Callable[[RunPlan, DataFrame], DataFrame]) -> None:
-        """Handle all available run requests, then look once more at the runs that still wait."""
+        """Handle all available run requests, then look once more at the runs that still wait if responses have landed since."""
         drain(run_request_stream(self.spark, self.data_dir), lambda batch, i: self.step(f"batch-{i}", batch, handle), self.work_dir)
-        self.step(f"again-{uuid.uuid4().hex[:12]}", None, handle)
+        if self._looked_at != self._responses():
+            self.step(f"again-{uuid.uuid4().hex[:12]}", None, handle)
 
 
 def stream_run_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
