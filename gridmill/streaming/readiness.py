@@ -20,7 +20,7 @@ from gridmill.jobs import first_documents
 from gridmill.plans.runs import LISTING_SCHEMA, RUN_COLUMNS, RunPlan, metadata_schema
 from gridmill.session import new_work_dir, path_exists
 from gridmill.sources.landed import LandedInputs
-from gridmill.streaming.runs import drain, run_request_stream
+from gridmill.streaming.runs import STEP_BYTES, drain, run_request_stream
 
 EVENT = "request_id bigint, asked bigint, needs array<string>, landed array<string>, fetched bigint, names array<string>"
 STATUS = "request_id bigint, n_needed bigint, n_landed bigint, ready bigint, released boolean"
@@ -37,7 +37,7 @@ def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
     def stream(name: str) -> DataFrame:
         path = f"{data_dir.rstrip('/')}/{name}.parque"
         schema = spark.read.parquet(f"{path}t").schema
-        return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{path}[t]")
+        return spark.readStream.schema(schema).option("maxBytesPerTrigger", STEP_BYTES).parquet(f"{path}[t]")
 
     def event(rows: DataFrame, keys: Column, names: Column) -> DataFrame:
         none = F.lit(None)
