@@ -27,8 +27,9 @@ LANDED_SCHEMA = (
     "n_bytes bigint, sha256 string, error string, body binary"
 )
 
-#: A task hands its documents on when they have so many bytes together.
-FLUSH_BYTES = 32 << 20
+#: A task hands its documents on when they have so many bytes together. Landed files have row groups of
+#: this size too, so neither their writers nor their readers hold more.
+FLUSH_BYTES = 8 << 20
 
 
 def _same(a: DataFrame, b: DataFrame) -> object:
@@ -98,7 +99,8 @@ class DocumentLanding:
             part = part.sortWithinPartitions("request_id", "item_id")  # an opener meets the documents of a run together
             rows = part.mapInArrow(open_all, LANDED_SCHEMA)
             # The marker that Spark writes last makes the batch count.
-            rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(f"{self.folder}/batch-{uuid.uuid4().hex}")
+            written = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            written.option("parquet.block.size", FLUSH_BYTES).parquet(f"{self.folder}/batch-{uuid.uuid4().hex}")
 
 
 def named_documents(landed: DataFrame, cfg: IngestConfig = DEFAULT_CONFIG) -> DataFrame:

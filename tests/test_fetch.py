@@ -1,8 +1,10 @@
+import glob
 import hashlib
 import os
 import tempfile
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PythonException
 
@@ -57,6 +59,16 @@ def test_a_stopped_fetch_goes_on_where_it_was(spark):
     assert len(os.listdir(log)) == before + 2 and landing.failures().isEmpty()
 
 
+def test_landed_files_can_be_read_in_small_pieces(spark):
+    """A reader holds a row group's documents at once, so a large landing has many of them."""
+    folder = new_work_dir(spark, "test-groups")
+    wanted = spark.range(600).selectExpr("id as request_id", "'i' as item_id", "'content' as kind", "null as sheet_name", "'x' as location")
+    DocumentLanding(spark, folder).fetch(wanted, lambda document: os.urandom(50_000), partitions=1)
+    files = [pq.ParquetFile(f) for f in glob.glob(f"{folder.removeprefix('file:')}/batch-*/*.parquet")]
+    groups = [f.metadata.row_group(i) for f in files for i in range(f.num_row_groups)]
+    assert sum(g.num_rows for g in groups) == 600 and max(g.total_byte_size for g in groups) <= 16 << 20
+
+
 def test_all_documents_of_the_runs_land_with_their_bytes(spark, odd_dir):
     documents = {}
     for name, kind in (("sheet_listings", "listing"), ("item_metadata", "metadata")):
