@@ -29,3 +29,9 @@ def test_rows_stay_with_their_file(spark, sf_small):
     with redirect_stdout(plan):
         jobs.distinct_per_file(spark, sf_small).explain()
     assert "Exchange" not in plan.getvalue()
+
+
+def test_missing_cells_are_filled_whatever_stands_beside_them(spark):
+    rows = [["a\x1fb", None], ["\x1f", None], [None, "\x1f"], ["c", "d"]]
+    df = spark.createDataFrame([(rows,)], "rows array<array<string>>")
+    assert df.select(clean_rows(F.col("rows"), 2)).first()[0] == [["a\x1fb", ""], ["\x1f", ""], ["", "\x1f"], ["c", "d"]]
